@@ -21,7 +21,7 @@ QUANTITY_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _LONG_LOW = -9.223372036854775808e18
 _LONG_HIGH = 9.223372036854775808e18
 # Integer text read by the Hive text format: sign, digits, optional fraction.
-INTEGER_PATTERN = r"^[+-]?\d+(\.\d*)?$"
+INTEGER_PATTERN = r"^[+-]?\d+(\.\d+)?$"
 
 
 def is_decimal_text(c) -> Column:

@@ -94,3 +94,29 @@ def unicode_lower_sql(c: str) -> str:
 
 
 UNICODE_LOWER_MATERIAL = unicode_lower_sql("material")
+
+EVENT_DAY = "substr(eventDate, 1, 10)"
+ISO_EVENT_DAY = None  # set below
+
+
+def event_time_sql(c: str = "eventDate") -> str:
+    return (
+        f"(CASE WHEN regexp_matches({c}, '^\\d{{4}}-\\d{{2}}-\\d{{2}} ([01]\\d|2[0-3]):[0-5]\\d:[0-5]\\d$') "
+        f"THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END)"
+    )
+
+
+def int_sql(c: str, target: str = "INTEGER") -> str:
+    return (
+        f"(CASE WHEN regexp_matches({c}, '^[+-]?\\d+(\\.\\d+)?$') "
+        f"THEN TRY_CAST(regexp_extract({c}, '^([+-]?\\d+)', 1) AS {target}) END)"
+    )
+
+
+def field_sql(parts: str, i: int) -> str:
+    """Field i (1-based) of a split list; NULL when missing or \\N."""
+    return f"(CASE WHEN {parts}[{i}] <> '\\N' THEN {parts}[{i}] END)"
+
+
+ISO_EVENT_DAY = iso_day_sql(EVENT_DAY)
+REGION_VALID = f"({NOT_SAMPLE} AND eventDate IS NOT NULL AND {quantity_sql()} IS NOT NULL)"
