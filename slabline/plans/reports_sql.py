@@ -167,3 +167,24 @@ WHERE eventDate IS NOT NULL AND {quantity_sql(empty_as_zero=False)} IS NOT NULL
   AND {installed_sql()} IS NOT NULL AND {received_sql()} IS NOT NULL"""
 
 __all__ = [n for n in dir() if n.endswith("_SQL")]
+
+
+def _as_combined(report: str, sql: str, dim: str) -> str:
+    return (
+        f"SELECT '{report}' AS report, eventDay, status, CAST({dim} AS VARCHAR) AS dimension, orders, sqFt "
+        f"FROM ({sql}) AS {report}_report"
+    )
+
+
+COMBINED_DAILY_REPORTS_SQL = "\nUNION ALL\n".join(
+    [
+        _as_combined("type", _fix_grid(_dense_sql("orderType", "type", ORDER_TYPES, end="2017-12-31")), "type"),
+        _as_combined("region", _fix_grid(_dense_sql("regionName", "region", REGIONS, end="2017-12-31")), "region"),
+        _as_combined("lead", DAILY_ORDERS_BY_LEAD_TIME_SQL, "leadTime"),
+        _as_combined("material", DAILY_ORDERS_BY_MATERIAL_SQL, "material"),
+    ]
+)
+DEDUPLICATED_DAILY_BY_TYPE_SQL = DAILY_ORDERS_BY_TYPE_SQL.replace(
+    "FROM order_events\n", "FROM (SELECT DISTINCT * FROM order_events) AS distinct_events\n", 1
+)
+__all__ = [n for n in dir() if n.endswith("_SQL")]
