@@ -12,8 +12,12 @@ def _col(c) -> Column:
 
 def ascii_only(c) -> Column:
     """Delete every character outside 7-bit ASCII (non-breaking spaces,
-    fractions, invisible marks); NULL stays NULL."""
-    return F.regexp_replace(_col(c), r"[^\x00-\x7F]", "")
+    fractions, invisible marks); NULL stays NULL. Pure-ASCII text (as many
+    characters as UTF-8 bytes) skips the regular expression."""
+    c = _col(c)
+    return F.when(F.length(c) == F.octet_length(c), c).otherwise(
+        F.regexp_replace(c, r"[^\x00-\x7F]", "")
+    )
 
 
 def event_day(c="eventDate") -> Column:

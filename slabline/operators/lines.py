@@ -144,34 +144,50 @@ def in_scope(rules: LineRules, cfg: ReportConfig) -> Column:
     return keep
 
 
-def _lead_time(cfg: ReportConfig) -> Column:
-    return business_lead_time(
-        received_day("receivedDate"),
-        installed_day("installationDate"),
-        cfg.working_holidays(),
-        cfg.reversed_range,
-    )
+def _lead_time(cfg: ReportConfig, d: dict[str, Column]) -> Column:
+    return business_lead_time(d["_received"], d["_installed"], cfg.working_holidays(), cfg.reversed_range)
 
 
-def dimension_column(rules: LineRules, cfg: ReportConfig) -> Column:
-    d = rules.dimension
-    if d == "type":
-        return aliased_type(cfg, rules.apply_aliases)
-    if d == "region":
+def dimension_column(rules: LineRules, cfg: ReportConfig, d: dict[str, Column] | None = None) -> Column:
+    d = d or derived_columns(cfg)
+    kind = rules.dimension
+    if kind == "type":
+        return d["_type"] if rules.apply_aliases and cfg.type_aliases else F.col("orderType")
+    if kind == "region":
         return F.col("regionName")
-    if d == "material":
-        return fold_case("material")
-    if d == "lead":
-        return _lead_time(cfg)
-    if d == "none":
+    if kind == "material":
+        return d["_material"]
+    if kind == "lead":
+        return _lead_time(cfg, d)
+    if kind == "none":
         return F.lit(None).cast("string")
-    return F.col(d)
+    return F.col(kind)
+
+
+def derived_columns(cfg: ReportConfig) -> dict[str, Column]:
+    """Cleaned values shared by the reports, as expressions over the raw
+    event columns. A plan that builds several reports from one scan
+    projects these once and passes :func:`derived_refs` to
+    :func:`line_columns`, so each value is parsed once per row."""
+    return {
+        "_sqft_empty_zero": whole_quantity("itemQuantity", True),
+        "_sqft_strict": whole_quantity("itemQuantity", False),
+        "_installed": installed_day("installationDate"),
+        "_received": received_day("receivedDate"),
+        "_type": aliased_type(cfg, True),
+        "_material": fold_case("material"),
+    }
+
+
+def derived_refs(cfg: ReportConfig) -> dict[str, Column]:
+    return {name: F.col(name) for name in derived_columns(cfg)}
 
 
-def invalid_reason(rules: LineRules, cfg: ReportConfig) -> Column:
+def invalid_reason(rules: LineRules, cfg: ReportConfig, d: dict[str, Column] | None = None) -> Column:
     """The first reason the row cannot be used by this report, or NULL."""
+    d = d or derived_columns(cfg)
     q = F.col("itemQuantity")
-    sqft = whole_quantity(q, rules.empty_quantity_is_zero)
+    sqft = d["_sqft_empty_zero"] if rules.empty_quantity_is_zero else d["_sqft_strict"]
     reason = F.when(F.col("eventDate").isNull(), F.lit(REASON_EVENT_DATE_NULL))
     if not rules.empty_quantity_is_zero:
         reason = reason.when(q == "", F.lit(REASON_QUANTITY_EMPTY))
@@ -179,25 +195,29 @@ def invalid_reason(rules: LineRules, cfg: ReportConfig) -> Column:
     if rules.require_material:
         reason = reason.when(F.col("material").isNull(), F.lit(REASON_MATERIAL_NULL))
     if rules.require_days:
-        reason = reason.when(
-            installed_day("installationDate").isNull(), F.lit(REASON_INSTALLATION_DATE_INVALID)
-        ).when(received_day("receivedDate").isNull(), F.lit(REASON_RECEIVED_DATE_INVALID))
+        reason = reason.when(d["_installed"].isNull(), F.lit(REASON_INSTALLATION_DATE_INVALID)).when(
+            d["_received"].isNull(), F.lit(REASON_RECEIVED_DATE_INVALID)
+        )
     return reason
 
 
-def line_columns(rules: LineRules, cfg: ReportConfig) -> dict[str, Column]:
+def line_columns(
+    rules: LineRules, cfg: ReportConfig, d: dict[str, Column] | None = None
+) -> dict[str, Column]:
     """Column expressions of a report's lines.
 
     ``scope`` tells whether the row passes the filters, ``reason`` why a row
     in scope is invalid, ``keyed`` whether a valid row has the keys the
-    report groups by. The remaining entries are the cleaned line.
+    report groups by. The remaining entries are the cleaned line. ``d``
+    holds the shared cleaned values (:func:`derived_columns` by default).
     """
+    d = d or derived_columns(cfg)
     if rules.missing_order not in ("zero", "drop", "keep"):
         raise ValueError(f"unknown missing_order rule: {rules.missing_order}")
     order = F.col("orderNumber")
     if rules.missing_order == "zero":
         order = F.coalesce(order, F.lit(0))
-    dimension = dimension_column(rules, cfg)
+    dimension = dimension_column(rules, cfg, d)
     keyed = F.lit(True)
     if rules.missing_order == "drop":
         keyed = keyed & F.col("orderNumber").isNotNull()
@@ -207,13 +227,13 @@ def line_columns(rules: LineRules, cfg: ReportConfig) -> dict[str, Column]:
         keyed = keyed & dimension.isNotNull()
     return {
         "scope": in_scope(rules, cfg),
-        "reason": invalid_reason(rules, cfg),
+        "reason": invalid_reason(rules, cfg, d),
         "keyed": keyed,
         "eventDay": event_day("eventDate"),
         "orderNumber": order,
         "status": F.col("orderStatus"),
         "dimension": dimension,
-        "sqft": whole_quantity("itemQuantity", rules.empty_quantity_is_zero),
+        "sqft": d["_sqft_empty_zero"] if rules.empty_quantity_is_zero else d["_sqft_strict"],
     }
 
 
