@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from slabline.functions.text import _col, ascii_only
 
-# A Monday; any Monday works as the anchor of the weekly count.
-_ANCHOR_MONDAY = "1970-01-05"
+# A Monday (day 4 after 1970-01-01); any Monday works as the anchor of the
+# weekly count.
+_EPOCH = _dt.date(1970, 1, 1)
+_ANCHOR_UNIX_DAY = 4
 _DAY_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}$"
 _ISO_DAY_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
 _EVENT_TIME_SHAPE = r"^(\d{4}-\d{2}-\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
@@ -87,17 +89,26 @@ def _holiday_dates(holidays: Sequence) -> tuple[_dt.date, ...]:
     return tuple(sorted(days))
 
 
+def _count_below(u: Column, bounds: Sequence[int]) -> Column:
+    """Number of ``bounds`` (sorted) strictly below ``u``, by binary search:
+    about log2(len(bounds)) comparisons per row and a small expression."""
+    if not bounds:
+        return F.lit(0)
+    mid = len(bounds) // 2
+    return F.when(
+        u > F.lit(bounds[mid]), _count_below(u, bounds[mid + 1 :]) + (mid + 1)
+    ).otherwise(_count_below(u, bounds[:mid]))
+
+
 def working_days_before(day, holidays: Sequence = ()) -> Column:
     """Working days from the anchor Monday up to, not including, ``day``
     (negative before the anchor). Holidays on weekends are ignored."""
-    day = _col(day)
-    n = F.datediff(day, F.lit(_ANCHOR_MONDAY).cast("date"))
-    weeks = F.floor(n / 7).cast("long")
-    rest = F.pmod(n, F.lit(7)).cast("long")
-    count = weeks * 5 + F.least(rest, F.lit(5).cast("long"))
-    for h in _holiday_dates(holidays):
-        count = count - (day > F.lit(h)).cast("long")
-    return count
+    u = epoch_day(_col(day))
+    n = u - F.lit(_ANCHOR_UNIX_DAY)
+    rest = F.pmod(n, F.lit(7))
+    count = ((n - rest) / 7).cast("int") * 5 + F.least(rest, F.lit(5))
+    bounds = [(h - _EPOCH).days for h in _holiday_dates(holidays)]
+    return (count - _count_below(u, bounds)).cast("long")
 
 
 def business_lead_time(
@@ -111,7 +122,7 @@ def business_lead_time(
     The one is added even when ``end`` is not a working day.
     """
     start, end = _col(start), _col(end)
-    forward = working_days_before(end, holidays) - working_days_before(start, holidays) + 1
+    forward = working_days_before(end, holidays) - working_days_before(start, holidays) + F.lit(1).cast("long")
     if reversed_range == "antisymmetric":
         return forward
     if reversed_range != "exclude_end":

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from slabline.config import DEFAULT, ReportConfig
 from slabline.jobs.common import order_events, write_parquet
 from slabline.plans import reports as R
-from slabline.sources.feeds import write_feed
+from pyspark.sql import functions as F
+
+from slabline.sources.feeds import json_array, write_feed, write_text_file
 from slabline.sources.folders import output_dir
 
 
@@ -23,15 +26,21 @@ def publish_report(
     spark: SparkSession,
     name: str,
     events: DataFrame,
-    build: Callable[[DataFrame, ReportConfig], DataFrame],
-    rules: str,
+    spec: R.ReportSpec,
     feed: str | None = None,
     cfg: ReportConfig = DEFAULT,
     out_dir: str | None = None,
 ) -> DataFrame:
+    """Read the events once: the per-order totals and the rejected rows
+    come from one aggregation, kept while both outputs are written."""
     out = output_dir(spark, out_dir, name)
-    R.quarantine_for(events, rules, cfg).write.mode("overwrite").parquet(f"{out}/quarantine")
-    report = write_parquet(build(events, cfg), f"{out}/report")
+    agg = R.totals_and_rejects(events, spec, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        R.rejected_rows(agg).write.mode("overwrite").parquet(f"{out}/quarantine")
+        built = spec.build(R.valid_totals(agg, spec), spec.config(cfg))
+        report = write_parquet(built, f"{out}/report")
+    finally:
+        agg.unpersist()
     if feed is not None:
         write_feed(report, feed, f"{out}/{name}.json", cfg, check_size=feed in ("lead", "material"))
     return report
@@ -40,24 +49,21 @@ def publish_report(
 def daily_orders_by_type(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Zero-filled type report on the 385-day calendar, with its feed."""
     return publish_report(
-        spark, "daily_orders_by_type", order_events(spark, data_dir), R.daily_by_type,
-        "daily_orders_by_type", "type", DEFAULT, out_dir,
+        spark, "daily_orders_by_type", order_events(spark, data_dir), R.TYPE_REPORT, "type", DEFAULT, out_dir,
     )
 
 
 def daily_orders_by_region(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Zero-filled region report on the 385-day calendar, with its feed."""
     return publish_report(
-        spark, "daily_orders_by_region", order_events(spark, data_dir), R.daily_by_region,
-        "daily_orders_by_region", "region", DEFAULT, out_dir,
+        spark, "daily_orders_by_region", order_events(spark, data_dir), R.REGION_REPORT, "region", DEFAULT, out_dir,
     )
 
 
 def daily_orders_by_lead_time(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Business-day lead-time report, with its feed."""
     return publish_report(
-        spark, "daily_orders_by_lead_time", order_events(spark, data_dir), R.daily_by_lead_time,
-        "daily_orders_by_lead_time", "lead", DEFAULT, out_dir,
+        spark, "daily_orders_by_lead_time", order_events(spark, data_dir), R.LEAD_REPORT, "lead", DEFAULT, out_dir,
     )
 
 
@@ -68,29 +74,23 @@ def daily_orders_by_lead_time_exclude_end(
     cfg = DEFAULT.with_options(reversed_range="exclude_end")
     return publish_report(
         spark, "daily_orders_by_lead_time_exclude_end", order_events(spark, data_dir),
-        R.daily_by_lead_time, "daily_orders_by_lead_time", None, cfg, out_dir,
+        R.LEAD_REPORT, None, cfg, out_dir,
     )
 
 
 def daily_orders_by_material(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Material report, with its feed."""
     return publish_report(
-        spark, "daily_orders_by_material", order_events(spark, data_dir), R.daily_by_material,
-        "daily_orders_by_material", "material", DEFAULT, out_dir,
+        spark, "daily_orders_by_material", order_events(spark, data_dir), R.MATERIAL_REPORT, "material", DEFAULT, out_dir,
     )
 
 
 def complete_daily_by_type(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type report over complete records only, with its feed: all order-0
     rows first, each part in ascending key order."""
-    from slabline.sources.feeds import json_array, write_text_file
-    from pyspark.sql import functions as F
-
     name = "complete_daily_by_type"
     out = output_dir(spark, out_dir, name)
-    events = order_events(spark, data_dir)
-    R.quarantine_for(events, name).write.mode("overwrite").parquet(f"{out}/quarantine")
-    report = write_parquet(R.complete_daily_by_type(events), f"{out}/report")
+    report = publish_report(spark, name, order_events(spark, data_dir), R.COMPLETE_REPORT, None, DEFAULT, out)
     order = [F.col("orders") != 0, F.col("eventDay"), F.col("status"), F.col("type"), F.col("orders")]
     feed = json_array(report, ["eventDay", "status", "type", "orders", "sqFt"], order)
     write_text_file(feed, f"{out}/{name}.json")
@@ -101,8 +101,7 @@ def daily_orders_by_type_merged(spark: SparkSession, data_dir: str, out_dir: str
     """Type report with one row per calendar cell."""
     cfg = DEFAULT.with_options(unnumbered="merge")
     return publish_report(
-        spark, "daily_orders_by_type_merged", order_events(spark, data_dir), R.daily_by_type,
-        "daily_orders_by_type", None, cfg, out_dir,
+        spark, "daily_orders_by_type_merged", order_events(spark, data_dir), R.TYPE_REPORT, None, cfg, out_dir,
     )
 
 
@@ -110,16 +109,14 @@ def daily_orders_by_region_merged(spark: SparkSession, data_dir: str, out_dir: s
     """Region report with one row per calendar cell."""
     cfg = DEFAULT.with_options(unnumbered="merge")
     return publish_report(
-        spark, "daily_orders_by_region_merged", order_events(spark, data_dir), R.daily_by_region,
-        "daily_orders_by_region", None, cfg, out_dir,
+        spark, "daily_orders_by_region_merged", order_events(spark, data_dir), R.REGION_REPORT, None, cfg, out_dir,
     )
 
 
 def daily_orders_by_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Zero-filled status report with the unnumbered share of square feet."""
     return publish_report(
-        spark, "daily_orders_by_status", order_events(spark, data_dir), R.daily_by_status,
-        "daily_orders_by_status", None, DEFAULT, out_dir,
+        spark, "daily_orders_by_status", order_events(spark, data_dir), R.STATUS_REPORT, None, DEFAULT, out_dir,
     )
 
 
@@ -127,23 +124,21 @@ def daily_orders_by_type_and_region(spark: SparkSession, data_dir: str, out_dir:
     """Zero-filled report per status, order type and region."""
     return publish_report(
         spark, "daily_orders_by_type_and_region", order_events(spark, data_dir),
-        R.daily_by_type_and_region, "daily_orders_by_type", None, DEFAULT, out_dir,
+        R.TYPE_REGION_REPORT, None, DEFAULT, out_dir,
     )
 
 
 def order_totals_by_type(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Square feet per day, order, status and type over every row."""
     return publish_report(
-        spark, "order_totals_by_type", order_events(spark, data_dir), R.order_totals_by_type,
-        "order_totals_by_type", None, DEFAULT, out_dir,
+        spark, "order_totals_by_type", order_events(spark, data_dir), R.ORDER_TOTALS_BY_TYPE, None, DEFAULT, out_dir,
     )
 
 
 def order_totals_by_region(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Square feet per day, order, status and region over every row."""
     return publish_report(
-        spark, "order_totals_by_region", order_events(spark, data_dir), R.order_totals_by_region,
-        "order_totals_by_region", None, DEFAULT, out_dir,
+        spark, "order_totals_by_region", order_events(spark, data_dir), R.ORDER_TOTALS_BY_REGION, None, DEFAULT, out_dir,
     )
 
 
@@ -153,10 +148,12 @@ def order_totals_by_material(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_lead_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Calendar-day lead time of every valid row, written as JSON Lines."""
+    """Calendar-day lead time of every valid row, written as JSON Lines
+    beside the rejected rows; returns the written lines."""
     name = "line_lead_times"
     out = output_dir(spark, out_dir, name)
     events = order_events(spark, data_dir)
     R.quarantine_for(events, name).write.mode("overwrite").parquet(f"{out}/quarantine")
-    R.line_lead_times(events).write.mode("overwrite").json(f"{out}/lines")
-    return R.line_lead_times(events)
+    lines = R.line_lead_times(events)
+    lines.write.mode("overwrite").json(f"{out}/lines")
+    return spark.read.schema(lines.schema).json(f"{out}/lines")

@@ -237,6 +237,17 @@ def line_columns(
     }
 
 
+def prepared_events(events: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """The event columns plus the shared cleaned values, each parsed once.
+
+    Keeping the parse in its own projection lets the optimizer evaluate a
+    parsed day once per row even where a report uses it many times (the
+    business-day count refers to each day about ten times)."""
+    return events.select(
+        *[F.col(c) for c in EVENT_COLUMNS], *[c.alias(n) for n, c in derived_columns(cfg).items()]
+    )
+
+
 def report_lines(
     events: DataFrame,
     rules: LineRules,
@@ -245,11 +256,16 @@ def report_lines(
 ) -> DataFrame:
     """Valid, keyed lines of one report:
     ``eventDay, orderNumber, status, dimension, sqft`` and any ``extra``
-    columns."""
-    cols = line_columns(rules, cfg)
+    columns (expressions over the event columns)."""
     extra = extra or {}
-    return events.where(cols["scope"] & cols["reason"].isNull() & cols["keyed"]).select(
-        *[cols[k].alias(k) for k in LINE_KEYS], *[c.alias(n) for n, c in extra.items()]
+    base = events.select(
+        *[F.col(c) for c in EVENT_COLUMNS],
+        *[c.alias(n) for n, c in derived_columns(cfg).items()],
+        *[c.alias(f"_extra_{n}") for n, c in extra.items()],
+    )
+    cols = line_columns(rules, cfg, derived_refs(cfg))
+    return base.where(cols["scope"] & cols["reason"].isNull() & cols["keyed"]).select(
+        *[cols[k].alias(k) for k in LINE_KEYS], *[F.col(f"_extra_{n}").alias(n) for n in extra]
     )
 
 

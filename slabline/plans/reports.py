@@ -9,9 +9,10 @@ cell in two aggregation steps and read only the event columns they use.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabline.config import DEFAULT, ReportConfig
@@ -37,46 +38,105 @@ from slabline.operators.lines import (
     TYPE_LINES,
     LineRules,
     aliased_type,
+    derived_refs,
     line_columns,
+    prepared_events,
     report_lines,
     report_quarantine,
 )
+from slabline.schema import EVENT_COLUMNS
 
 CELL = ("eventDay", "status", "dimension")
 
 
-def _grid_lines(lines: DataFrame, cfg: ReportConfig, values: Sequence[str] | None) -> DataFrame:
-    """Keep lines that can land on the grid, before any shuffle."""
-    cond = in_calendar_text(F.col("eventDay"), cfg.calendar_start, cfg.calendar_end) & F.col(
-        "status"
-    ).isin(*cfg.statuses)
-    if values is not None:
-        cond = cond & F.col("dimension").isin(*values)
-    return lines.where(cond)
+@dataclass(frozen=True)
+class ReportSpec:
+    """How a report is built: its row rules, the event columns it keeps
+    beside the line (``extra``), whether its lines are restricted to the
+    calendar grid (``dense``), and how its rows come from the per-order
+    totals (``build``)."""
+
+    rules: LineRules
+    build: Callable[[DataFrame, ReportConfig], DataFrame]
+    dense_values: Callable[[ReportConfig], Sequence[str]] | None = None
+    extra: tuple[tuple[str, str], ...] = ()
+    restrict: tuple[tuple[str, Callable[[ReportConfig], Sequence[str]]], ...] = ()
+    no_aliases: bool = False
+    on_calendar: bool = False
+
+    @property
+    def on_grid(self) -> bool:
+        return self.on_calendar or self.dense_values is not None or bool(self.restrict)
+
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return CELL + tuple(name for name, _ in self.extra)
+
+    def config(self, cfg: ReportConfig) -> ReportConfig:
+        return cfg.with_options(type_aliases=()) if self.no_aliases else cfg
+
+
+def _grid_condition(spec: ReportSpec, cfg: ReportConfig) -> Column:
+    """Lines that can land on the grid, tested before any shuffle; the
+    grid join does the exact match."""
+    cond = in_calendar_text(F.col("eventDay"), cfg.calendar_start, cfg.calendar_end)
+    cond = cond & F.col("status").isin(*cfg.statuses)
+    if spec.dense_values is not None:
+        cond = cond & F.col("dimension").isin(*spec.dense_values(cfg))
+    for name, values in spec.restrict:
+        cond = cond & F.col(name).isin(*values(cfg))
+    return cond
+
+
+def report_totals(events: DataFrame, spec: ReportSpec, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Square feet per cell and order of a report's valid lines."""
+    cfg = spec.config(cfg)
+    lines = report_lines(events, spec.rules, cfg, {n: F.col(c) for n, c in spec.extra})
+    if spec.on_grid:
+        lines = lines.where(_grid_condition(spec, cfg))
+    return order_totals(lines, spec.keys)
+
+
+def build_report(events: DataFrame, spec: ReportSpec, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return spec.build(report_totals(events, spec, cfg), spec.config(cfg))
+
+
+def totals_and_rejects(events: DataFrame, spec: ReportSpec, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """One scan, one aggregation: the report's per-order totals (rows with
+    a NULL ``reason``) and its rejected rows, equal ones grouped with their
+    number of ``copies`` and the 15 event columns in ``row``."""
+    cfg = spec.config(cfg)
+    prepared = prepared_events(events, cfg)
+    for name, c in spec.extra:
+        prepared = prepared.withColumn(f"_extra_{name}", F.col(c))
+    cols = line_columns(spec.rules, cfg, derived_refs(cfg))
+    line = {k: cols[k] for k in ("eventDay", "orderNumber", "status", "dimension", "sqft")}
+    line.update({name: F.col(f"_extra_{name}") for name, _ in spec.extra})
+    valid = cols["reason"].isNull() & cols["keyed"]
+    tagged = prepared.where(cols["scope"]).select(
+        cols["reason"].alias("reason"),
+        *[c.alias(n) for n, c in line.items()],
+        F.when(cols["reason"].isNotNull(), F.struct(*[F.col(c) for c in EVENT_COLUMNS])).alias("row"),
+        valid.alias("_valid"),
+    )
+    if spec.on_grid:
+        tagged = tagged.where(~F.col("_valid") | _grid_condition(spec, cfg))
+    tagged = tagged.where(F.col("_valid") | F.col("reason").isNotNull())
+    return tagged.groupBy("reason", *spec.keys, "orderNumber", "row").agg(
+        F.sum("sqft").alias("Sqrft"), F.count(F.lit(1)).alias("copies")
+    )
 
 
-def dense_report(
-    events: DataFrame,
-    rules: LineRules,
-    values: Sequence[str],
-    cfg: ReportConfig = DEFAULT,
-) -> DataFrame:
-    """Zero-filled report on days x statuses x ``values``.
+def valid_totals(agg: DataFrame, spec: ReportSpec) -> DataFrame:
+    return agg.where(F.col("reason").isNull()).select(*spec.keys, "orderNumber", "Sqrft")
 
-    Columns: eventDay, status, dimension, orders, sqFt, plus the grid
-    positions day_pos, status_pos, dimension_pos and, in ``separate`` mode,
-    the ``unnumbered`` flag of the order-0 row.
-    """
-    spark = events.sparkSession
-    lines = _grid_lines(report_lines(events, rules, cfg), cfg, values)
-    totals = order_totals(lines, CELL)
-    counted = count_orders(
-        totals, CELL, zero_is_order=False, separate_zero=cfg.unnumbered == "separate"
-    )
-    domains = [("status", cfg.statuses), ("dimension", values)]
-    grid = calendar_grid(spark, cfg.calendar_start, cfg.calendar_end, domains)
-    cells = grid_cells(cfg.calendar_days, domains)
-    return densify(grid, counted, CELL, ["orders", "sqFt"], cells)
+
+def rejected_rows(agg: DataFrame) -> DataFrame:
+    """Rejected rows with their reason; repeated rows repeated."""
+    rejected = agg.where(F.col("reason").isNotNull())
+    return rejected.select(
+        "reason", F.explode(F.array_repeat("row", F.col("copies").cast("int"))).alias("r")
+    ).select("reason", *[F.col(f"r.{c}").alias(c) for c in EVENT_COLUMNS])
 
 
 def _named(df: DataFrame, dimension: str) -> DataFrame:
@@ -89,124 +149,148 @@ def _named(df: DataFrame, dimension: str) -> DataFrame:
     )
 
 
+def _dense_from_totals(values: Callable[[ReportConfig], Sequence[str]], name: str):
+    def build(totals: DataFrame, cfg: ReportConfig) -> DataFrame:
+        counted = count_orders(
+            totals, CELL, zero_is_order=False, separate_zero=cfg.unnumbered == "separate"
+        )
+        domains = [("status", cfg.statuses), ("dimension", values(cfg))]
+        grid = calendar_grid(totals.sparkSession, cfg.calendar_start, cfg.calendar_end, domains)
+        dense = densify(grid, counted, CELL, ["orders", "sqFt"], grid_cells(cfg.calendar_days, domains))
+        return _named(dense, name)
+
+    return build
+
+
+def _status_from_totals(totals: DataFrame, cfg: ReportConfig) -> DataFrame:
+    o = F.col("orderNumber")
+    counted = totals.groupBy("eventDay", "status").agg(
+        F.count(F.when(o != 0, o)).alias("orders"),
+        F.sum("Sqrft").alias("sqFt"),
+        F.sum(F.when(o == 0, F.col("Sqrft")).otherwise(F.lit(0))).alias("unnumbered_sqFt"),
+    )
+    domains = [("status", cfg.statuses)]
+    grid = calendar_grid(totals.sparkSession, cfg.calendar_start, cfg.calendar_end, domains)
+    dense = densify(
+        grid, counted, ("eventDay", "status"), ["orders", "sqFt", "unnumbered_sqFt"],
+        grid_cells(cfg.calendar_days, domains),
+    )
+    return dense.select("eventDay", "status", "orders", "sqFt", "unnumbered_sqFt")
+
+
+def _type_region_from_totals(totals: DataFrame, cfg: ReportConfig) -> DataFrame:
+    keys = ("eventDay", "status", "dimension", "region")
+    counted = count_orders(totals, keys, zero_is_order=False, separate_zero=False)
+    domains = [("status", cfg.statuses), ("dimension", cfg.order_types), ("region", cfg.regions)]
+    grid = calendar_grid(totals.sparkSession, cfg.calendar_start, cfg.calendar_end, domains)
+    dense = densify(grid, counted, keys, ["orders", "sqFt"], grid_cells(cfg.calendar_days, domains))
+    return dense.select("eventDay", "status", F.col("dimension").alias("type"), "region", "orders", "sqFt")
+
+
+def _sparse_from_totals(name: str):
+    def build(totals: DataFrame, cfg: ReportConfig) -> DataFrame:
+        return _named(count_orders(totals, CELL, zero_is_order=True, separate_zero=False), name)
+
+    return build
+
+
+def _complete_from_totals(totals: DataFrame, cfg: ReportConfig) -> DataFrame:
+    return _named(count_orders(totals, CELL, zero_is_order=False, separate_zero=True), "type")
+
+
+def _order_totals_output(name: str):
+    def build(totals: DataFrame, cfg: ReportConfig) -> DataFrame:
+        return totals.select(
+            "eventDay",
+            "orderNumber",
+            F.col("status").alias("orderStatus"),
+            F.col("dimension").alias(name),
+            F.col("Sqrft").cast("long").alias("Sqrft"),
+        )
+
+    return build
+
+
+TYPE_REPORT = ReportSpec(TYPE_LINES, _dense_from_totals(lambda c: c.order_types, "type"), lambda c: c.order_types)
+REGION_REPORT = ReportSpec(REGION_LINES, _dense_from_totals(lambda c: c.regions, "region"), lambda c: c.regions)
+STATUS_REPORT = ReportSpec(STATUS_LINES, _status_from_totals, on_calendar=True)
+TYPE_REGION_REPORT = ReportSpec(
+    TYPE_LINES,
+    _type_region_from_totals,
+    lambda c: c.order_types,
+    extra=(("region", "regionName"),),
+    restrict=(("region", lambda c: c.regions),),
+)
+LEAD_REPORT = ReportSpec(LEAD_LINES, _sparse_from_totals("leadTime"))
+MATERIAL_REPORT = ReportSpec(MATERIAL_LINES, _sparse_from_totals("material"))
+COMPLETE_REPORT = ReportSpec(COMPLETE_TYPE_LINES, _complete_from_totals, no_aliases=True)
+ORDER_TOTALS_BY_TYPE = ReportSpec(ALL_ROWS_BY_TYPE, _order_totals_output("orderType"))
+ORDER_TOTALS_BY_REGION = ReportSpec(ALL_ROWS_BY_REGION, _order_totals_output("regionName"))
+ORDER_TOTALS_BY_MATERIAL = ReportSpec(MATERIAL_LINES, _order_totals_output("material"))
+
+
 def daily_by_type(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Zero-filled daily orders and square feet per status and order type.
 
     Samples are dropped, configured aliases become the alias target, NULL
     order numbers count as unnumbered (0) and an empty quantity as 0.
     """
-    return _named(dense_report(events, TYPE_LINES, cfg.order_types, cfg), "type")
+    return build_report(events, TYPE_REPORT, cfg)
 
 
 def daily_by_region(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Zero-filled daily orders and square feet per status and region, over
     every non-sample order type (NULL type included)."""
-    return _named(dense_report(events, REGION_LINES, cfg.regions, cfg), "region")
+    return build_report(events, REGION_REPORT, cfg)
 
 
 def daily_by_status(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Zero-filled daily orders and square feet per status, with the part of
     the square feet that comes from unnumbered lines."""
-    spark = events.sparkSession
-    lines = _grid_lines(report_lines(events, STATUS_LINES, cfg), cfg, None)
-    totals = order_totals(lines, ("eventDay", "status"))
-    o = F.col("orderNumber")
-    counted = totals.groupBy("eventDay", "status").agg(
-        F.count(F.when(o != 0, o)).alias("orders"),
-        F.sum("Sqrft").alias("sqFt"),
-        F.sum(F.when(o == 0, F.col("Sqrft")).otherwise(F.lit(0))).alias("unnumbered_sqFt"),
-    )
-    domains = [("status", cfg.statuses)]
-    grid = calendar_grid(spark, cfg.calendar_start, cfg.calendar_end, domains)
-    dense = densify(
-        grid,
-        counted,
-        ("eventDay", "status"),
-        ["orders", "sqFt", "unnumbered_sqFt"],
-        grid_cells(cfg.calendar_days, domains),
-    )
-    return dense.select("eventDay", "status", "orders", "sqFt", "unnumbered_sqFt")
+    return build_report(events, STATUS_REPORT, cfg)
 
 
 def daily_by_type_and_region(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Zero-filled daily orders and square feet per status, order type and
     region together; one row per cell, unnumbered lines included."""
-    spark = events.sparkSession
-    lines = _grid_lines(
-        report_lines(events, TYPE_LINES, cfg, {"region": F.col("regionName")}),
-        cfg,
-        cfg.order_types,
-    ).where(F.col("region").isin(*cfg.regions))
-    keys = ("eventDay", "status", "dimension", "region")
-    counted = count_orders(
-        order_totals(lines, keys), keys, zero_is_order=False, separate_zero=False
-    )
-    domains = [("status", cfg.statuses), ("dimension", cfg.order_types), ("region", cfg.regions)]
-    grid = calendar_grid(spark, cfg.calendar_start, cfg.calendar_end, domains)
-    dense = densify(
-        grid, counted, keys, ["orders", "sqFt"], grid_cells(cfg.calendar_days, domains)
-    )
-    return dense.select(
-        "eventDay", "status", F.col("dimension").alias("type"), "region", "orders", "sqFt"
-    )
-
-
-def sparse_report(events: DataFrame, rules: LineRules, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Observed cells only; order 0 counts as an order."""
-    totals = order_totals(report_lines(events, rules, cfg), CELL)
-    return count_orders(totals, CELL, zero_is_order=True, separate_zero=False)
+    return build_report(events, TYPE_REGION_REPORT, cfg)
 
 
 def daily_by_lead_time(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Daily orders and square feet per status and business-day lead time
     from receipt to installation. Samples and placeholder installation days
     are dropped; rows with unreadable days or quantities are invalid."""
-    return _named(sparse_report(events, LEAD_LINES, cfg), "leadTime")
+    return build_report(events, LEAD_REPORT, cfg)
 
 
 def daily_by_material(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Daily orders and square feet per status and lower-cased material.
     Samples and empty materials are dropped."""
-    return _named(sparse_report(events, MATERIAL_LINES, cfg), "material")
+    return build_report(events, MATERIAL_REPORT, cfg)
 
 
 def complete_daily_by_type(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Type report over complete records only: samples, placeholder
     installation days and empty materials dropped; no aliases and no
     calendar. Unnumbered lines keep their own ``orders = 0`` row."""
-    rules = COMPLETE_TYPE_LINES
-    totals = order_totals(report_lines(events, rules, cfg.with_options(type_aliases=())), CELL)
-    counted = count_orders(totals, CELL, zero_is_order=False, separate_zero=True)
-    return _named(counted, "type")
-
-
-def order_totals_by(events: DataFrame, rules: LineRules, cfg: ReportConfig, name: str) -> DataFrame:
-    lines = report_lines(events, rules, cfg)
-    totals = order_totals(lines, CELL)
-    return totals.select(
-        "eventDay",
-        "orderNumber",
-        F.col("status").alias("orderStatus"),
-        F.col("dimension").alias(name),
-        F.col("Sqrft").cast("long").alias("Sqrft"),
-    )
+    return build_report(events, COMPLETE_REPORT, cfg)
 
 
 def order_totals_by_type(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Square feet per day, order, status and order type over every row,
     samples included; order 0 is an ordinary order."""
-    return order_totals_by(events, ALL_ROWS_BY_TYPE, cfg, "orderType")
+    return build_report(events, ORDER_TOTALS_BY_TYPE, cfg)
 
 
 def order_totals_by_region(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Square feet per day, order, status and region over every row."""
-    return order_totals_by(events, ALL_ROWS_BY_REGION, cfg, "regionName")
+    return build_report(events, ORDER_TOTALS_BY_REGION, cfg)
 
 
 def order_totals_by_material(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Square feet per day, order, status and lower-cased material, under
     the material report's rules."""
-    return order_totals_by(events, MATERIAL_LINES, cfg, "material")
+    return build_report(events, ORDER_TOTALS_BY_MATERIAL, cfg)
 
 
 def line_lead_times(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -245,7 +329,9 @@ def quarantine_for(events: DataFrame, report: str, cfg: ReportConfig = DEFAULT)
 
 
 __all__ = [
-    "dense_report",
+    "ReportSpec",
+    "build_report",
+    "totals_and_rejects",
     "daily_by_type",
     "daily_by_region",
     "daily_by_status",
