@@ -94,3 +94,30 @@ def write_feed(report: DataFrame, kind: str, path: str, cfg: ReportConfig = DEFA
     if check_size:
         check_feed_size(report)
     return write_text_file(report_feed(report, kind, cfg), path)
+
+
+def write_text_files(df: DataFrame, key: str, value: str, paths: dict[str, str]) -> dict[str, str]:
+    """Write each row's ``value`` to the file named for its ``key`` in
+    ``paths``, all in one job (one text folder per key, then renamed)."""
+    spark = df.sparkSession
+    staging = min(paths.values()).rsplit("/", 1)[0] + "/.feeds-writing"
+    df.select(F.col(key).alias("key"), F.col(value)).repartition(len(paths), "key").write.mode(
+        "overwrite"
+    ).partitionBy("key").text(staging)
+    for k, path in paths.items():
+        parts = files.list_files(spark, f"{staging}/key={k}", ".txt")
+        if len(parts) != 1:
+            raise IOError(f"expected one part file for {k}, found {len(parts)}")
+        files.move_into_place(spark, parts[0], path)
+    files.delete(spark, staging)
+    return paths
+
+
+def write_report_feeds(views: dict[str, DataFrame], folder: str, cfg: ReportConfig = DEFAULT) -> dict[str, str]:
+    """Overwrite ``<folder>/<kind>.json`` with the feed of each report view
+    (kind: type, region, lead or material), in one job."""
+    feeds = None
+    for kind, view in views.items():
+        one = report_feed(view, kind, cfg).select(F.lit(kind).alias("kind"), "feed")
+        feeds = one if feeds is None else feeds.unionByName(one)
+    return write_text_files(feeds, "kind", "feed", {k: f"{folder}/{k}.json" for k in views})
