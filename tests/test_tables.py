@@ -65,3 +65,47 @@ def test_feed_file_is_one_array_and_newline(spark, golden, scratch):
     assert text.endswith("]\n") and text.count("\n") == 1
     records = json.loads(text)
     assert [tuple(r.values())[:3] for r in records] == sorted(tuple(r.values())[:3] for r in records)
+
+
+def test_all_feeds_from_one_scan_equal_single_reports(spark, golden, scratch):
+    from slabline.config import DEFAULT
+    from slabline.jobs.feeds import publish_all_reports
+    from slabline.plans import reports as R
+
+    publish_all_reports(spark, golden, scratch, DEFAULT)
+    singles = {
+        "type": R.daily_by_type(golden), "region": R.daily_by_region(golden),
+        "lead": R.daily_by_lead_time(golden), "material": R.daily_by_material(golden),
+    }
+    for kind, report in singles.items():
+        with open(f"{scratch}/feeds/{kind}.json") as f:
+            records = json.loads(f.read())
+        assert sorted(tuple(r.values()) for r in records) == sorted(map(tuple, report.collect()))
+        assert list(records[0]) == report.columns
+    with open(f"{scratch}/feeds/lead.json") as f:
+        lead = [tuple(r.values())[:3] for r in json.loads(f.read())]
+    assert lead == sorted(lead)
+    quarantined = spark.read.parquet(f"{scratch}/quarantine")
+    assert {r["reason"] for r in quarantined.collect()} <= {
+        "quantity_empty", "quantity_invalid", "installation_date_invalid", "received_date_invalid",
+        "event_date_null", "material_null",
+    }
+
+
+def test_text_table_over_staged_folder(spark, scratch):
+    from slabline.sources.tables import refresh_table, register_text_table
+
+    folder = f"{scratch}/staged_text"
+    import os
+
+    os.makedirs(folder)
+    lines = GOLDEN.strip("\n").split("\n")
+    with open(f"{folder}/a.txt", "w", newline="") as f:
+        f.write("\n".join(lines[:8]) + "\n")
+    rows = register_text_table(spark, "t_staged_text", folder)
+    assert rows.count() == 8 and rows.columns == list(EVENT_COLUMNS)
+    with open(f"{folder}/b.txt", "w", newline="") as f:
+        f.write("\n".join(lines[8:]) + "\n")
+    refresh_table(spark, "t_staged_text")
+    assert spark.table("t_staged_text_rows").count() == 16
+    assert spark.table("t_staged_text_rows").where("orderNumber = 0").count() == 1
