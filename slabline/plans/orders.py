@@ -102,27 +102,35 @@ def open_order_backlog(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFr
             )
         ).alias("c")
     ).select("c.*").where(F.col("day").isNotNull())
-    daily = changes.groupBy("day").agg(
-        F.sum("delta").alias("delta"), F.sum("accepted").alias("accepted"), F.sum("closed").alias("closed")
+    # Changes before the calendar carry into its first day: their day is
+    # clamped to the start for the running sum, but they are not counted as
+    # that day's acceptances or closings.
+    start = F.lit(cfg.calendar_start).cast("date")
+    inside = F.col("day") >= start
+    daily = (
+        changes.where(F.col("day") <= F.lit(cfg.calendar_end).cast("date"))
+        .groupBy(F.greatest(F.col("day"), start).alias("day"))
+        .agg(
+            F.sum("delta").alias("delta"),
+            F.sum(F.when(inside, F.col("accepted")).otherwise(0)).alias("accepted"),
+            F.sum(F.when(inside, F.col("closed")).otherwise(0)).alias("closed"),
+        )
     )
     spark = events.sparkSession
     calendar = date_range(spark, cfg.calendar_start, cfg.calendar_end, "d").select(
         F.col("d").cast("date").alias("day")
     )
-    # Days before the calendar carry their changes into its first day.
-    before = daily.where(F.col("day") < F.lit(cfg.calendar_start).cast("date")).agg(
-        F.sum("delta").alias("carry")
-    )
-    inside = calendar.join(F.broadcast(daily), "day", "left").select(
+    # One row per calendar day on both sides, so the join and the running
+    # sum see a calendar-sized series.
+    series = calendar.join(F.broadcast(daily), "day", "left").select(
         "day",
         F.coalesce("delta", F.lit(0)).alias("delta"),
         F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
         F.coalesce("closed", F.lit(0)).cast("long").alias("closed"),
     )
-    carry = F.coalesce(before.select("carry").scalar(), F.lit(0))
-    return inside.select(
+    return series.select(
         "day",
-        (running_total(F.col("delta"), order_by="day") + carry).cast("long").alias("open_orders"),
+        running_total(F.col("delta"), order_by="day").cast("long").alias("open_orders"),
         "accepted",
         "closed",
     )

@@ -138,6 +138,13 @@ def test_frequent_items_summary_is_bounded():
     hot = int(out.loc[out.customerCode == "hot", "rows"].iloc[0])
     assert 30000 - 100000 / 101 <= hot <= 30000
     assert int(out.loc[out.customerCode.isna(), "rows"].iloc[0]) == 100000
+    # Merging two summaries keeps the bound and the row count.
+    from slabline.plans.customers import _merge_summaries
+
+    twice = _merge_summaries(pd.concat([out, out]), k=100)
+    assert len(twice) <= 101
+    assert int(twice.loc[twice.customerCode.isna(), "rows"].iloc[0]) == 200000
+    assert 60000 - 200000 / 101 <= int(twice.loc[twice.customerCode == "hot", "rows"].iloc[0]) <= 60000
 
 
 def test_approx_distinct_within_five_percent(events):
