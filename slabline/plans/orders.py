@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from slabline.config import DEFAULT, ReportConfig
 from slabline.functions.dates import event_time, installed_day, parse_iso_day
-from slabline.functions.numbers import whole_quantity
 from slabline.functions.text import event_day
 from slabline.operators.calendar import date_range
 from slabline.operators.lines import REGION_LINES, aliased_type, is_sample, report_lines
@@ -233,5 +232,4 @@ __all__ = [
     "cancellation_rate_by_type",
     "late_installations",
     "order_size_distribution",
-    "whole_quantity",
 ]

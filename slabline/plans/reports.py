@@ -19,7 +19,7 @@ from slabline.config import DEFAULT, ReportConfig
 from slabline.functions.dates import calendar_lead_time, installed_day, received_day
 from slabline.functions.text import event_day
 from slabline.functions.numbers import whole_quantity
-from slabline.operators.aggregation import UNNUMBERED_FLAG, count_orders, order_totals
+from slabline.operators.aggregation import count_orders, order_totals
 from slabline.operators.calendar import (
     calendar_grid,
     densify,
@@ -37,7 +37,6 @@ from slabline.operators.lines import (
     STATUS_LINES,
     TYPE_LINES,
     LineRules,
-    aliased_type,
     derived_refs,
     line_columns,
     prepared_events,
@@ -344,6 +343,6 @@ __all__ = [
     "order_totals_by_material",
     "line_lead_times",
     "quarantine_for",
-    "aliased_type",
-    "UNNUMBERED_FLAG",
+    "valid_totals",
+    "rejected_rows",
 ]

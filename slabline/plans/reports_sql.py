@@ -8,9 +8,6 @@ from slabline.plans.sql_common import (
     UNICODE_LOWER_MATERIAL,
     ALIASED_TYPE,
     NOT_SAMPLE,
-    REGION_LIST,
-    STATUS_LIST,
-    TYPE_LIST,
     WORKING_CALENDAR_CTE,
     grid_sql,
     installed_sql,

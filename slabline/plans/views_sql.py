@@ -4,7 +4,7 @@ views whose result is approximate by design have none."""
 
 from __future__ import annotations
 
-from slabline.config import ORDER_TYPES, REGIONS, STATUSES
+from slabline.config import REGIONS, STATUSES
 from slabline.plans.sql_common import (
     ALIASED_TYPE,
     EVENT_DAY,
