@@ -154,3 +154,13 @@ def line_lead_times(spark: SparkSession, data_dir: str, out_dir: str | None = No
     lines = R.line_lead_times(events)
     lines.write.mode("overwrite").json(f"{out}/lines")
     return spark.read.schema(lines.schema).json(f"{out}/lines")
+
+
+def line_business_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business lead time of every row with readable days, both conventions."""
+    return R.line_business_lead_times(order_events(spark, data_dir))
+
+
+def lead_time_histogram_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-filled daily lead-time histogram per status."""
+    return R.lead_time_histogram_dense(order_events(spark, data_dir))

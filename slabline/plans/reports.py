@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slabline.config import DEFAULT, ReportConfig
-from slabline.functions.dates import calendar_lead_time, installed_day, received_day
+from slabline.functions.dates import business_lead_time, calendar_lead_time, installed_day, received_day
 from slabline.functions.text import event_day
 from slabline.functions.numbers import whole_quantity
 from slabline.operators.aggregation import count_orders, order_totals
@@ -327,6 +327,59 @@ def quarantine_for(events: DataFrame, report: str, cfg: ReportConfig = DEFAULT)
     return report_quarantine(events, REPORT_RULES[report], cfg)
 
 
+
+
+def line_business_lead_times(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Per row whose received and installation days read as days: business
+    lead time under both reversed-range conventions, and the signed
+    calendar-day difference. Repeated rows repeat."""
+    holidays = cfg.working_holidays()
+    days = events.select(
+        "eventDate",
+        "orderNumber",
+        received_day("receivedDate").alias("received_day"),
+        installed_day("installationDate").alias("installed_day"),
+    ).where(F.col("received_day").isNotNull() & F.col("installed_day").isNotNull())
+    return days.select(
+        "eventDate",
+        "orderNumber",
+        "received_day",
+        "installed_day",
+        business_lead_time("received_day", "installed_day", holidays, "antisymmetric").alias(
+            "lead_antisymmetric"
+        ),
+        business_lead_time("received_day", "installed_day", holidays, "exclude_end").alias("lead_exclude_end"),
+        calendar_lead_time("received_day", "installed_day").cast("int").alias("calendar_days"),
+    )
+
+
+# Lead-time buckets of the heat map, in chart order.
+LEAD_BUCKETS = ("<=0", "1", "2", "3", "4", "5", "6", "7", "8", "9", "10", ">10")
+
+
+def lead_bucket(lead: Column) -> Column:
+    return (
+        F.when(lead < 1, F.lit("<=0"))
+        .when(lead > 10, F.lit(">10"))
+        .otherwise(lead.cast("string"))
+    )
+
+
+def lead_time_histogram_dense(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Zero-filled daily histogram of business-day lead time per status in
+    the buckets ``LEAD_BUCKETS``; order 0 counts as an order."""
+    lines = report_lines(events, LEAD_LINES, cfg).withColumn("dimension", lead_bucket(F.col("dimension")))
+    lines = lines.where(
+        in_calendar_text(F.col("eventDay"), cfg.calendar_start, cfg.calendar_end)
+        & F.col("status").isin(*cfg.statuses)
+    )
+    counted = count_orders(order_totals(lines, CELL), CELL, zero_is_order=True, separate_zero=False)
+    domains = [("status", cfg.statuses), ("dimension", LEAD_BUCKETS)]
+    grid = calendar_grid(events.sparkSession, cfg.calendar_start, cfg.calendar_end, domains)
+    dense = densify(grid, counted, CELL, ["orders", "sqFt"], grid_cells(cfg.calendar_days, domains))
+    return _named(dense, "bucket")
+
+
 __all__ = [
     "ReportSpec",
     "build_report",
@@ -345,4 +398,6 @@ __all__ = [
     "quarantine_for",
     "valid_totals",
     "rejected_rows",
+    "line_business_lead_times",
+    "lead_time_histogram_dense",
 ]

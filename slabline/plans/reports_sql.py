@@ -88,6 +88,14 @@ FROM grid g LEFT JOIN totals t
 
 
 def _lead_sql(exclude_end: bool) -> str:
+    return f"""{_lead_lines_sql(exclude_end)}
+SELECT eventDay, status, leadTime, CAST(count(DISTINCT o) AS BIGINT) AS orders, CAST(sum(q) AS BIGINT) AS sqFt
+FROM leads GROUP BY eventDay, status, leadTime"""
+
+
+def _lead_lines_sql(exclude_end: bool) -> str:
+    """WITH clause ending in ``leads``: the lead-time report's lines with
+    their ``leadTime``."""
     if exclude_end:
         lead = """CASE WHEN inst < recv THEN 1 - (cr1.w - ci1.w) ELSE ci.w - cr.w + 1 END"""
         joins = """JOIN cal ci ON ci.d = l.inst JOIN cal cr ON cr.d = l.recv
@@ -105,9 +113,7 @@ lines AS (
     AND {installed_sql()} IS NOT NULL AND {received_sql()} IS NOT NULL
     AND orderNumber IS NOT NULL AND orderStatus IS NOT NULL
 ),
-leads AS (SELECT l.*, CAST({lead} AS BIGINT) AS leadTime FROM lines l {joins})
-SELECT eventDay, status, leadTime, CAST(count(DISTINCT o) AS BIGINT) AS orders, CAST(sum(q) AS BIGINT) AS sqFt
-FROM leads GROUP BY eventDay, status, leadTime"""
+leads AS (SELECT l.*, CAST({lead} AS BIGINT) AS leadTime FROM lines l {joins})"""
 
 
 DAILY_ORDERS_BY_LEAD_TIME_SQL = _lead_sql(False)
@@ -185,3 +191,22 @@ DEDUPLICATED_DAILY_BY_TYPE_SQL = DAILY_ORDERS_BY_TYPE_SQL.replace(
     "FROM order_events\n", "FROM (SELECT DISTINCT * FROM order_events) AS distinct_events\n", 1
 )
 __all__ = [n for n in dir() if n.endswith("_SQL")]
+
+
+LINE_BUSINESS_LEAD_TIMES_SQL = f"""WITH {WORKING_CALENDAR_CTE},
+l AS (SELECT eventDate, orderNumber, {received_sql()} AS received_day, {installed_sql()} AS installed_day FROM order_events),
+v AS (SELECT * FROM l WHERE received_day IS NOT NULL AND installed_day IS NOT NULL)
+SELECT v.eventDate, v.orderNumber, v.received_day, v.installed_day,
+       CAST(ci.w - cr.w + 1 AS BIGINT) AS lead_antisymmetric,
+       CAST(CASE WHEN v.installed_day < v.received_day THEN 1 - (cr1.w - ci1.w) ELSE ci.w - cr.w + 1 END AS BIGINT) AS lead_exclude_end,
+       CAST(v.installed_day - v.received_day AS INTEGER) AS calendar_days
+FROM v JOIN cal ci ON ci.d = v.installed_day JOIN cal cr ON cr.d = v.received_day
+  JOIN cal ci1 ON ci1.d = v.installed_day + 1 JOIN cal cr1 ON cr1.d = v.received_day + 1"""
+
+LEAD_TIME_HISTOGRAM_DENSE_SQL = f"""{_lead_lines_sql(False)},
+b AS (SELECT eventDay, status, CASE WHEN leadTime < 1 THEN '<=0' WHEN leadTime > 10 THEN '>10' ELSE CAST(leadTime AS VARCHAR) END AS bucket, o, q FROM leads),
+t AS (SELECT eventDay, status, bucket, count(DISTINCT o) AS orders, sum(q) AS sqFt FROM b GROUP BY ALL),
+g AS (SELECT * FROM {grid_sql('2017-01-01', '2018-01-20', [('status', STATUSES), ('bucket', ('<=0', '1', '2', '3', '4', '5', '6', '7', '8', '9', '10', '>10'))])})
+SELECT g.eventDay, g.status, g.bucket, CAST(coalesce(t.orders, 0) AS BIGINT) AS orders, CAST(coalesce(t.sqFt, 0) AS BIGINT) AS sqFt
+FROM g LEFT JOIN t ON g.eventDay = t.eventDay AND g.status = t.status AND g.bucket = t.bucket"""
+__all__ = [n for n in dir() if n.endswith("_SQL")]
