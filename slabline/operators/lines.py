@@ -264,7 +264,9 @@ def report_lines(
         *[c.alias(f"_extra_{n}") for n, c in extra.items()],
     )
     cols = line_columns(rules, cfg, derived_refs(cfg))
-    return base.where(cols["scope"] & cols["reason"].isNull() & cols["keyed"]).select(
+    # Cheap tests first: the parse behind ``reason`` runs only for rows
+    # that pass the filters and have their keys.
+    return base.where(cols["scope"] & cols["keyed"] & cols["reason"].isNull()).select(
         *[cols[k].alias(k) for k in LINE_KEYS], *[F.col(f"_extra_{n}").alias(n) for n in extra]
     )
 

@@ -75,25 +75,47 @@ class ReportSpec:
         return cfg.with_options(type_aliases=()) if self.no_aliases else cfg
 
 
-def _grid_condition(spec: ReportSpec, cfg: ReportConfig) -> Column:
-    """Lines that can land on the grid, tested before any shuffle; the
-    grid join does the exact match."""
-    cond = in_calendar_text(F.col("eventDay"), cfg.calendar_start, cfg.calendar_end)
-    cond = cond & F.col("status").isin(*cfg.statuses)
+def _grid_condition(spec: ReportSpec, cfg: ReportConfig, line: dict[str, Column] | None = None) -> Column:
+    """Lines that can land on the grid, tested on raw columns before any
+    parsing or shuffle; the grid join does the exact match."""
+    line = line or {}
+    day = line.get("eventDay", F.col("eventDay"))
+    status = line.get("status", F.col("status"))
+    cond = in_calendar_text(day, cfg.calendar_start, cfg.calendar_end) & status.isin(*cfg.statuses)
     if spec.dense_values is not None:
-        cond = cond & F.col("dimension").isin(*spec.dense_values(cfg))
+        cond = cond & line.get("dimension", F.col("dimension")).isin(*spec.dense_values(cfg))
     for name, values in spec.restrict:
-        cond = cond & F.col(name).isin(*values(cfg))
+        cond = cond & line.get(name, F.col(name)).isin(*values(cfg))
     return cond
 
 
+def _line_columns(spec: ReportSpec, cfg: ReportConfig) -> tuple[dict[str, Column], dict[str, Column]]:
+    cols = line_columns(spec.rules, cfg, derived_refs(cfg))
+    line = {k: cols[k] for k in ("eventDay", "orderNumber", "status", "dimension", "sqft")}
+    line.update({name: F.col(f"_extra_{name}") for name, _ in spec.extra})
+    return cols, line
+
+
+def _prepared(events: DataFrame, spec: ReportSpec, cfg: ReportConfig) -> DataFrame:
+    prepared = prepared_events(events, cfg)
+    for name, c in spec.extra:
+        prepared = prepared.withColumn(f"_extra_{name}", F.col(c))
+    return prepared
+
+
 def report_totals(events: DataFrame, spec: ReportSpec, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Square feet per cell and order of a report's valid lines."""
+    """Square feet per cell and order of a report's valid lines.
+
+    The filter tests the cheap conditions (filters, keys, grid) before the
+    parsed ones, so rows that cannot land on the grid are never parsed
+    twice."""
     cfg = spec.config(cfg)
-    lines = report_lines(events, spec.rules, cfg, {n: F.col(c) for n, c in spec.extra})
+    cols, line = _line_columns(spec, cfg)
+    keep = cols["scope"] & cols["keyed"]
     if spec.on_grid:
-        lines = lines.where(_grid_condition(spec, cfg))
-    return order_totals(lines, spec.keys)
+        keep = keep & _grid_condition(spec, cfg, line)
+    lines = _prepared(events, spec, cfg).where(keep & cols["reason"].isNull())
+    return order_totals(lines.select(*[c.alias(n) for n, c in line.items()]), spec.keys)
 
 
 def build_report(events: DataFrame, spec: ReportSpec, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -103,24 +125,21 @@ def build_report(events: DataFrame, spec: ReportSpec, cfg: ReportConfig = DEFAUL
 def totals_and_rejects(events: DataFrame, spec: ReportSpec, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """One scan, one aggregation: the report's per-order totals (rows with
     a NULL ``reason``) and its rejected rows, equal ones grouped with their
-    number of ``copies`` and the 15 event columns in ``row``."""
+    number of ``copies`` and the 15 event columns in ``row``.
+
+    A row is kept when it is rejected, or when it is keyed and (for grid
+    reports) can land on the grid; the cheap test comes first."""
     cfg = spec.config(cfg)
-    prepared = prepared_events(events, cfg)
-    for name, c in spec.extra:
-        prepared = prepared.withColumn(f"_extra_{name}", F.col(c))
-    cols = line_columns(spec.rules, cfg, derived_refs(cfg))
-    line = {k: cols[k] for k in ("eventDay", "orderNumber", "status", "dimension", "sqft")}
-    line.update({name: F.col(f"_extra_{name}") for name, _ in spec.extra})
-    valid = cols["reason"].isNull() & cols["keyed"]
-    tagged = prepared.where(cols["scope"]).select(
-        cols["reason"].alias("reason"),
+    cols, line = _line_columns(spec, cfg)
+    usable = cols["keyed"]
+    if spec.on_grid:
+        usable = usable & _grid_condition(spec, cfg, line)
+    reason = cols["reason"]
+    tagged = _prepared(events, spec, cfg).where(cols["scope"] & (usable | reason.isNotNull())).select(
+        reason.alias("reason"),
         *[c.alias(n) for n, c in line.items()],
-        F.when(cols["reason"].isNotNull(), F.struct(*[F.col(c) for c in EVENT_COLUMNS])).alias("row"),
-        valid.alias("_valid"),
+        F.when(reason.isNotNull(), F.struct(*[F.col(c) for c in EVENT_COLUMNS])).alias("row"),
     )
-    if spec.on_grid:
-        tagged = tagged.where(~F.col("_valid") | _grid_condition(spec, cfg))
-    tagged = tagged.where(F.col("_valid") | F.col("reason").isNotNull())
     return tagged.groupBy("reason", *spec.keys, "orderNumber", "row").agg(
         F.sum("sqft").alias("Sqrft"), F.count(F.lit(1)).alias("copies")
     )
