@@ -106,16 +106,24 @@ def _prepared(events: DataFrame, spec: ReportSpec, cfg: ReportConfig) -> DataFra
 def report_totals(events: DataFrame, spec: ReportSpec, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Square feet per cell and order of a report's valid lines.
 
-    The filter tests the cheap conditions (filters, keys, grid) before the
-    parsed ones, so rows that cannot land on the grid are never parsed
-    twice."""
+    Only the cheap conditions (filters, keys, grid) run before the scan's
+    projection. Validity, which needs the parsed values, is folded into
+    the aggregation (sum of valid lines, groups kept when they have one):
+    a condition on an aggregate is never pushed back below it, so each
+    value is parsed once per row."""
     cfg = spec.config(cfg)
     cols, line = _line_columns(spec, cfg)
     keep = cols["scope"] & cols["keyed"]
     if spec.on_grid:
         keep = keep & _grid_condition(spec, cfg, line)
-    lines = _prepared(events, spec, cfg).where(keep & cols["reason"].isNull())
-    return order_totals(lines.select(*[c.alias(n) for n, c in line.items()]), spec.keys)
+    lines = _prepared(events, spec, cfg).where(keep).select(
+        *[c.alias(n) for n, c in line.items()], cols["reason"].isNull().alias("_valid")
+    )
+    totals = lines.groupBy(*spec.keys, "orderNumber").agg(
+        F.sum(F.when(F.col("_valid"), F.col("sqft"))).alias("Sqrft"),
+        F.max("_valid").alias("_valid"),
+    )
+    return totals.where(F.col("_valid")).drop("_valid")
 
 
 def build_report(events: DataFrame, spec: ReportSpec, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -127,15 +135,16 @@ def totals_and_rejects(events: DataFrame, spec: ReportSpec, cfg: ReportConfig =
     a NULL ``reason``) and its rejected rows, equal ones grouped with their
     number of ``copies`` and the 15 event columns in ``row``.
 
-    A row is kept when it is rejected, or when it is keyed and (for grid
-    reports) can land on the grid; the cheap test comes first."""
+    Only the filters and, for grid reports, the cheap grid test run before
+    the projection; rows that miss their keys are dropped by
+    :func:`valid_totals` after the aggregation."""
     cfg = spec.config(cfg)
     cols, line = _line_columns(spec, cfg)
-    usable = cols["keyed"]
-    if spec.on_grid:
-        usable = usable & _grid_condition(spec, cfg, line)
     reason = cols["reason"]
-    tagged = _prepared(events, spec, cfg).where(cols["scope"] & (usable | reason.isNotNull())).select(
+    keep = cols["scope"]
+    if spec.on_grid:
+        keep = keep & (_grid_condition(spec, cfg, line) | reason.isNotNull())
+    tagged = _prepared(events, spec, cfg).where(keep).select(
         reason.alias("reason"),
         *[c.alias(n) for n, c in line.items()],
         F.when(reason.isNotNull(), F.struct(*[F.col(c) for c in EVENT_COLUMNS])).alias("row"),
@@ -145,8 +154,21 @@ def totals_and_rejects(events: DataFrame, spec: ReportSpec, cfg: ReportConfig =
     )
 
 
+def _keyed_totals(spec: ReportSpec) -> Column:
+    """The report's key requirements, tested on the aggregated keys."""
+    rules = spec.rules
+    cond = F.lit(True)
+    if rules.missing_order == "drop":
+        cond = cond & F.col("orderNumber").isNotNull()
+    if rules.require_status:
+        cond = cond & F.col("status").isNotNull()
+    if rules.require_dimension:
+        cond = cond & F.col("dimension").isNotNull()
+    return cond
+
+
 def valid_totals(agg: DataFrame, spec: ReportSpec) -> DataFrame:
-    return agg.where(F.col("reason").isNull()).select(*spec.keys, "orderNumber", "Sqrft")
+    return agg.where(F.col("reason").isNull() & _keyed_totals(spec)).select(*spec.keys, "orderNumber", "Sqrft")
 
 
 def rejected_rows(agg: DataFrame) -> DataFrame:
