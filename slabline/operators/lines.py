@@ -242,10 +242,12 @@ def prepared_events(events: DataFrame, cfg: ReportConfig) -> DataFrame:
 
     Keeping the parse in its own projection lets the optimizer evaluate a
     parsed day once per row even where a report uses it many times (the
-    business-day count refers to each day about ten times)."""
-    return events.select(
-        *[F.col(c) for c in EVENT_COLUMNS], *[c.alias(n) for n, c in derived_columns(cfg).items()]
-    )
+    business-day count refers to each day about ten times). The quantity
+    is parsed once; the empty-as-zero reading is derived from it."""
+    parsed = {n: c for n, c in derived_columns(cfg).items() if n != "_sqft_empty_zero"}
+    base = events.select(*[F.col(c) for c in EVENT_COLUMNS], *[c.alias(n) for n, c in parsed.items()])
+    empty_zero = F.when(F.col("itemQuantity") == "", F.lit(0).cast("long")).otherwise(F.col("_sqft_strict"))
+    return base.withColumn("_sqft_empty_zero", empty_zero)
 
 
 def report_lines(
