@@ -76,3 +76,7 @@ r AS (SELECT *, row_number() OVER (PARTITION BY address_id
         ORDER BY session_create_date DESC, ech_row_num DESC NULLS LAST, session_id DESC, builder_id DESC) AS rn,
         count(DISTINCT session_id) OVER (PARTITION BY address_id) AS sessions FROM v)
 SELECT address_id, session_id, builder_id, session_create_date, sessions FROM r WHERE rn = 1"""
+
+EXPORT_EVENTS_BY_MONTH_SQL = f"""SELECT CASE WHEN {iso_day_sql("substr(eventDate, 1, 10)")} IS NOT NULL THEN substr(eventDate, 1, 7)
+       ELSE '__unknown__' END AS event_month, {', '.join(EVENT_COLUMNS)}
+FROM order_events"""
