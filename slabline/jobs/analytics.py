@@ -29,6 +29,10 @@ def cancellation_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.cancellation_rate_by_type(order_events(spark, data_dir))
 
 
+def order_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.order_cycle_times(order_events(spark, data_dir))
+
+
 def late_installations(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.late_installations(order_events(spark, data_dir))
 

@@ -233,3 +233,36 @@ __all__ = [
     "late_installations",
     "order_size_distribution",
 ]
+
+
+def order_cycle_times(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Days from an order's first Accepted row to its first Shipped row,
+    per region and month of acceptance: orders shipped, mean, least and
+    greatest days, and orders shipped within a week.
+
+    Numbered, non-sample orders with a real event day; statuses exact.
+    An order's region is its least region text; orders shipped before
+    they were accepted are left out."""
+    day = _iso_event_day()
+    rows = events.where(_numbered() & ~is_sample(cfg) & day.isNotNull()).select(
+        "orderNumber", "regionName", "orderStatus", day.alias("day")
+    )
+    per_order = rows.groupBy("orderNumber").agg(
+        F.min(F.when(F.col("orderStatus") == "Accepted", F.col("day"))).alias("accepted"),
+        F.min(F.when(F.col("orderStatus") == "Shipped", F.col("day"))).alias("shipped"),
+        F.min("regionName").alias("region"),
+    )
+    cycles = per_order.where(
+        F.col("region").isNotNull() & (F.col("shipped") >= F.col("accepted"))
+    ).select(
+        "region",
+        F.date_format("accepted", "yyyy-MM").alias("month"),
+        F.datediff("shipped", "accepted").alias("days"),
+    )
+    return cycles.groupBy("month", "region").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("days").alias("avg_days"),
+        F.min("days").cast("int").alias("min_days"),
+        F.max("days").cast("int").alias("max_days"),
+        F.count(F.when(F.col("days") <= 7, F.lit(1))).alias("within_week"),
+    )

@@ -266,3 +266,15 @@ QUARANTINE_INVALID_EVENTS_SQL = f"""WITH r AS (SELECT *, [
     CASE WHEN {received_sql()} IS NULL THEN 'received_date_invalid' END] AS reasons FROM order_events),
 u AS (SELECT unnest(reasons) AS reason, * EXCLUDE (reasons) FROM r)
 SELECT reason, {_ALL} FROM u WHERE reason IS NOT NULL"""
+
+ORDER_CYCLE_TIMES_SQL = f"""WITH r AS (
+  SELECT orderNumber, regionName, orderStatus, {ISO_EVENT_DAY} AS day FROM order_events
+  WHERE {NUMBERED} AND {NOT_SAMPLE}),
+o AS (SELECT orderNumber, min(day) FILTER (WHERE orderStatus = 'Accepted') AS accepted,
+             min(day) FILTER (WHERE orderStatus = 'Shipped') AS shipped, min(regionName) AS region
+      FROM r WHERE day IS NOT NULL GROUP BY orderNumber),
+c AS (SELECT region, strftime(accepted, '%Y-%m') AS month, shipped - accepted AS days
+      FROM o WHERE region IS NOT NULL AND shipped >= accepted)
+SELECT month, region, count(*) AS orders, avg(days) AS avg_days, CAST(min(days) AS INTEGER) AS min_days,
+       CAST(max(days) AS INTEGER) AS max_days, count(*) FILTER (WHERE days <= 7) AS within_week
+FROM c GROUP BY month, region"""
