@@ -33,6 +33,14 @@ def order_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_cycle_times(order_events(spark, data_dir))
 
 
+def rework_rate_by_material(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.rework_rate_by_material(order_events(spark, data_dir))
+
+
+def region_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.region_backlog_by_day(order_events(spark, data_dir))
+
+
 def late_installations(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.late_installations(order_events(spark, data_dir))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from slabline.config import DEFAULT, ReportConfig
 from slabline.functions.dates import event_time, installed_day, parse_iso_day
 from slabline.functions.text import event_day
-from slabline.operators.calendar import date_range
+from slabline.operators.calendar import calendar_grid
 from slabline.operators.lines import REGION_LINES, aliased_type, is_sample, report_lines
 from slabline.operators.series import running_total
 
@@ -66,24 +66,28 @@ def _status_key():
     return F.lower(F.regexp_replace(F.col("orderStatus"), r"^\s+|\s+$", ""))
 
 
-def open_order_backlog(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Per calendar day: orders accepted and not yet shipped or cancelled.
+def _backlog(events: DataFrame, cfg: ReportConfig, by_region: bool) -> DataFrame:
+    """Daily open orders, acceptances and closings, optionally per region
+    (an order's least region text).
 
     Each order contributes +1 on its accepted day and -1 on its closing
     day; the backlog is the running sum of the daily changes, so only one
-    row per day ever leaves the per-order aggregation.
-    """
+    row per day (and region) ever leaves the per-order aggregation."""
     day = _iso_event_day()
     st = _status_key()
     rows = events.where(_numbered() & ~is_sample(cfg) & day.isNotNull()).select(
-        "orderNumber", day.alias("day"), st.alias("st")
+        "orderNumber", day.alias("day"), st.alias("st"), "regionName"
     )
     per_order = rows.groupBy("orderNumber").agg(
         F.min(F.when(F.col("st") == "accepted", F.col("day"))).alias("accepted_day"),
         F.min(F.when(F.col("st").isin("shipped", "cancelled"), F.col("day"))).alias("closed_day"),
+        F.min("regionName").alias("region"),
     ).where(F.col("accepted_day").isNotNull())
+    if by_region:
+        per_order = per_order.where(F.col("region").isin(*cfg.regions))
     opens = F.col("closed_day").isNull() | (F.col("closed_day") > F.col("accepted_day"))
     changes = per_order.select(
+        "region",
         F.explode(
             F.array(
                 F.struct(
@@ -99,16 +103,17 @@ def open_order_backlog(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFr
                     F.lit(1).alias("closed"),
                 ),
             )
-        ).alias("c")
-    ).select("c.*").where(F.col("day").isNotNull())
+        ).alias("c"),
+    ).select("region", "c.*").where(F.col("day").isNotNull())
     # Changes before the calendar carry into its first day: their day is
     # clamped to the start for the running sum, but they are not counted as
     # that day's acceptances or closings.
     start = F.lit(cfg.calendar_start).cast("date")
     inside = F.col("day") >= start
+    keys = ["region"] if by_region else []
     daily = (
         changes.where(F.col("day") <= F.lit(cfg.calendar_end).cast("date"))
-        .groupBy(F.greatest(F.col("day"), start).alias("day"))
+        .groupBy(F.greatest(F.col("day"), start).alias("day"), *keys)
         .agg(
             F.sum("delta").alias("delta"),
             F.sum(F.when(inside, F.col("accepted")).otherwise(0)).alias("accepted"),
@@ -116,25 +121,43 @@ def open_order_backlog(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFr
         )
     )
     spark = events.sparkSession
-    calendar = date_range(spark, cfg.calendar_start, cfg.calendar_end, "d").select(
-        F.col("d").cast("date").alias("day")
+    domains = [("region", cfg.regions)] if by_region else []
+    calendar = calendar_grid(spark, cfg.calendar_start, cfg.calendar_end, domains).select(
+        F.col("eventDay").cast("date").alias("day"), *keys
     )
-    # One row per calendar day on both sides, so the join and the running
-    # sum see a calendar-sized series.
-    series = calendar.join(F.broadcast(daily), "day", "left").select(
+    # Calendar-sized on both sides: the join and the running sum never see
+    # more than one row per day and region.
+    series = calendar.join(F.broadcast(daily), ["day", *keys], "left").select(
         "day",
+        *keys,
         F.coalesce("delta", F.lit(0)).alias("delta"),
         F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
         F.coalesce("closed", F.lit(0)).cast("long").alias("closed"),
     )
     return series.select(
         "day",
-        running_total(F.col("delta"), order_by="day").cast("long").alias("open_orders"),
+        *keys,
+        running_total(F.col("delta"), order_by="day", partition_by=keys).cast("long").alias("open_orders"),
         "accepted",
         "closed",
     )
 
 
+def open_order_backlog(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Per calendar day: orders accepted and not yet shipped or cancelled
+    (status compared trimmed and in any case), with the day's acceptances
+    and closings. An order closed before it was accepted is never open."""
+    return _backlog(events, cfg, by_region=False)
+
+
+def region_backlog_by_day(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """The open-order backlog per listed region (an order's least region
+    text), for per-branch capacity planning."""
+    return _backlog(events, cfg, by_region=True).select(
+        "day", "region", "open_orders", "accepted", "closed"
+    )
+
+
 def status_transition_counts(events: DataFrame) -> DataFrame:
     """Orders moving from each status to the next, statuses ordered by
     their first event time (ties by status text)."""
@@ -266,3 +289,24 @@ def order_cycle_times(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFra
         F.max("days").cast("int").alias("max_days"),
         F.count(F.when(F.col("days") <= 7, F.lit(1))).alias("within_week"),
     )
+
+
+def rework_rate_by_material(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Per lower-cased material: numbered, non-sample orders with a line of
+    that material, how many of them log a Rework or Remake line (type in
+    any case, untrimmed), and the share. An order with several materials
+    counts under each."""
+    from slabline.functions.text import fold_case
+
+    rows = events.where(_numbered() & ~is_sample(cfg) & F.col("material").isNotNull() & (F.col("material") != "")).select(
+        "orderNumber",
+        fold_case("material").alias("material"),
+        F.lower(F.col("orderType")).isin("rework", "remake").alias("rework"),
+    )
+    per_pair = rows.select("orderNumber", "material").distinct()
+    per_order = rows.groupBy("orderNumber").agg(F.max(F.coalesce("rework", F.lit(False))).alias("rework"))
+    joined = per_pair.join(per_order, "orderNumber")
+    out = joined.groupBy("material").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(F.col("rework").cast("long")).alias("reworked")
+    )
+    return out.select("material", "orders", "reworked", (F.col("reworked") / F.col("orders")).alias("rate"))

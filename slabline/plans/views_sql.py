@@ -278,3 +278,28 @@ c AS (SELECT region, strftime(accepted, '%Y-%m') AS month, shipped - accepted AS
 SELECT month, region, count(*) AS orders, avg(days) AS avg_days, CAST(min(days) AS INTEGER) AS min_days,
        CAST(max(days) AS INTEGER) AS max_days, count(*) FILTER (WHERE days <= 7) AS within_week
 FROM c GROUP BY month, region"""
+
+REWORK_RATE_BY_MATERIAL_SQL = f"""WITH r AS (
+  SELECT orderNumber, {UNICODE_LOWER_MATERIAL} AS material,
+         coalesce(lower(orderType) IN ('rework', 'remake'), false) AS rework
+  FROM order_events WHERE {NUMBERED} AND {NOT_SAMPLE} AND material IS NOT NULL AND material <> ''),
+o AS (SELECT orderNumber, bool_or(rework) AS rework FROM r GROUP BY orderNumber),
+p AS (SELECT DISTINCT orderNumber, material FROM r)
+SELECT material, count(*) AS orders, CAST(sum(CASE WHEN rework THEN 1 ELSE 0 END) AS BIGINT) AS reworked,
+       sum(CASE WHEN rework THEN 1 ELSE 0 END) / count(*) AS rate
+FROM p JOIN o USING (orderNumber) GROUP BY material"""
+
+REGION_BACKLOG_BY_DAY_SQL = f"""WITH r AS (
+  SELECT orderNumber, regionName, {ISO_EVENT_DAY} AS day, lower(trim(orderStatus, ' ' || chr(9) || chr(10) || chr(13))) AS st
+  FROM order_events WHERE {NUMBERED} AND {NOT_SAMPLE}),
+o AS (
+  SELECT orderNumber, min(CASE WHEN st = 'accepted' THEN day END) AS a,
+         min(CASE WHEN st IN ('shipped', 'cancelled') THEN day END) AS c, min(regionName) AS region
+  FROM r WHERE day IS NOT NULL GROUP BY orderNumber),
+oo AS (SELECT * FROM o WHERE a IS NOT NULL AND region IN {REGION_LIST}),
+g AS (SELECT CAST(eventDay AS DATE) AS day, region FROM {grid_sql('2017-01-01', '2018-01-20', [('region', REGIONS)])})
+SELECT g.day, g.region,
+       count(oo.orderNumber) FILTER (WHERE oo.a <= g.day AND (oo.c IS NULL OR oo.c > g.day)) AS open_orders,
+       count(oo.orderNumber) FILTER (WHERE oo.a = g.day) AS accepted,
+       count(oo.orderNumber) FILTER (WHERE oo.c = g.day) AS closed
+FROM g LEFT JOIN oo ON oo.region = g.region GROUP BY g.day, g.region"""
