@@ -2,22 +2,30 @@
 
 The store keeps three tables under its folder:
 
-* ``totals/``  square feet per day, status, type and order, partitioned by
-  the source the lines came from (one staged file, or the base table).
-  Writing a source replaces exactly its own partition, so merging the same
-  source again changes nothing.
-* ``cells/``   the report's cells, partitioned by day. After a merge only
-  the days the new lines touch are recomputed from ``totals`` and replaced.
+* ``totals/``  square feet per source, day, status, type and order,
+  partitioned by event month. A merge reads only the months its lines
+  touch (partition pruning), drops the rows of the sources it brings, adds
+  their new rows and replaces just those month partitions; merging the
+  same source again therefore changes nothing. Months keep the partition
+  count small (a delivery touches one to three of them) where days would
+  mean hundreds of partition files per merge.
+* ``cells/``   the report's cells, partitioned by month, recomputed for the
+  touched months from the same rows.
 * ``merged/``  the sources merged so far, for skipping them next time.
 
-Each step is idempotent, so a merge stopped at any point and run again
-ends in the same state, and every source counts exactly once.
+A merge's new month partitions are first written to a staging table of its
+own (so the overwrite never reads the folder it replaces), then moved into
+place by a dynamic partition overwrite. Each step is idempotent, so a merge
+stopped at any point and run again ends in the same state, and every
+source counts exactly once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,17 +33,19 @@ from slabline.config import DEFAULT, ReportConfig
 from slabline.operators.aggregation import count_orders
 from slabline.operators.calendar import calendar_grid, densify, grid_cells, in_calendar_text
 from slabline.operators.lines import TYPE_LINES, report_lines
+from slabline.sources import files
 
 BASE_SOURCE = "__base__"
 
 TOTALS_SCHEMA = T.StructType(
     [
+        T.StructField("source", T.StringType()),
         T.StructField("status", T.StringType()),
         T.StructField("dimension", T.StringType()),
         T.StructField("orderNumber", T.IntegerType()),
         T.StructField("Sqrft", T.LongType()),
         T.StructField("eventDay", T.StringType()),
-        T.StructField("source_key", T.StringType()),
+        T.StructField("month", T.StringType()),
     ]
 )
 CELLS_SCHEMA = T.StructType(
@@ -46,6 +56,7 @@ CELLS_SCHEMA = T.StructType(
         T.StructField("orders", T.LongType()),
         T.StructField("sqFt", T.LongType()),
         T.StructField("eventDay", T.StringType()),
+        T.StructField("month", T.StringType()),
     ]
 )
 MERGED_SCHEMA = T.StructType(
@@ -53,11 +64,6 @@ MERGED_SCHEMA = T.StructType(
 )
 
 
-def source_key(source: Column) -> Column:
-    """A folder-safe key of a source name."""
-    return F.sha2(source, 256).substr(1, 24)
-
-
 class TypeReportStore:
     """The daily type report kept current under ``root``."""
 
@@ -79,8 +85,6 @@ class TypeReportStore:
         return f"{self.root}/merged"
 
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        from slabline.sources import files
-
         if not files.exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
@@ -104,30 +108,47 @@ class TypeReportStore:
             & F.col("dimension").isin(*cfg.order_types)
         )
         partial = (
-            lines.groupBy(source_key(F.col("source")).alias("source_key"), "eventDay", "status", "dimension", "orderNumber")
+            lines.groupBy("source", "eventDay", "status", "dimension", "orderNumber")
             .agg(F.sum("sqft").alias("Sqrft"))
+            .withColumn("month", F.substring("eventDay", 1, 7))
+            .select(*[f.name for f in TOTALS_SCHEMA.fields])
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        incoming = rows.select(F.col(source).alias("source")).distinct()
+        staging = f"{self.root}/_merging/{uuid.uuid4().hex}"
         try:
-            (
-                partial.select(*[f.name for f in TOTALS_SCHEMA.fields])
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("source_key")
-                .parquet(self.totals_path)
+            # Touched months: bounded by the calendar, so broadcast.
+            touched = F.broadcast(partial.select("month").distinct())
+            kept = (
+                self.totals()
+                .join(touched, "month", "left_semi")
+                .join(F.broadcast(incoming), "source", "left_anti")
+                .select(*[f.name for f in TOTALS_SCHEMA.fields])
             )
-            # Touched days: at most the calendar's length, so broadcast.
-            touched = partial.select("eventDay").distinct()
-            self._recompute_days(touched)
+            kept.unionByName(partial).write.mode("overwrite").parquet(staging)
+            new_rows = self.spark.read.schema(TOTALS_SCHEMA).parquet(staging)
+            self._replace_months(new_rows, self.totals_path)
+            self._replace_months(self._cells_of(new_rows), self.cells_path)
         finally:
             partial.unpersist()
-        sources = rows.select(F.col(source).alias("source")).distinct().withColumn(
-            "merged_at", F.current_timestamp()
+            files.delete(self.spark, staging)
+        incoming.withColumn("merged_at", F.current_timestamp()).write.mode("append").parquet(self.merged_path)
+
+    @staticmethod
+    def _replace_months(df: DataFrame, path: str) -> None:
+        """Overwrite the month partitions present in ``df``, keep the rest.
+
+        The rebalance hint gathers each month's rows into few files; with
+        adaptive execution a month too large for one task is still split."""
+        (
+            df.hint("rebalance", "month")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month")
+            .parquet(path)
         )
-        sources.write.mode("append").parquet(self.merged_path)
 
-    def _recompute_days(self, touched: DataFrame) -> None:
-        totals = self.totals().join(F.broadcast(touched), "eventDay", "left_semi")
+    def _cells_of(self, totals: DataFrame) -> DataFrame:
         per_order = totals.groupBy("eventDay", "status", "dimension", "orderNumber").agg(
             F.sum("Sqrft").alias("Sqrft")
         )
@@ -137,12 +158,8 @@ class TypeReportStore:
             zero_is_order=False,
             separate_zero=self.cfg.unnumbered == "separate",
         )
-        (
-            cells.select(*[f.name for f in CELLS_SCHEMA.fields])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("eventDay")
-            .parquet(self.cells_path)
+        return cells.withColumn("month", F.substring("eventDay", 1, 7)).select(
+            *[f.name for f in CELLS_SCHEMA.fields]
         )
 
     def report(self) -> DataFrame:
