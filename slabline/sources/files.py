@@ -38,13 +38,16 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
 
 
 def move_into_place(spark: SparkSession, source: str, target: str) -> None:
-    """Replace ``target`` with ``source`` (a file this job wrote)."""
+    """Rename ``source`` (a file this job wrote) to ``target``, replacing
+    an existing file there in one rename."""
+    sc = spark.sparkContext
+    jvm = sc._jvm
     fs, src = _fs(spark, source)
     _, dst = _fs(spark, target)
-    if fs.exists(dst):
-        fs.delete(dst, False)
     parent = dst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    if not fs.rename(src, dst):
-        raise IOError(f"could not move {source} to {target}")
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), sc._jsc.hadoopConfiguration())
+    options = sc._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(src, dst, options)
