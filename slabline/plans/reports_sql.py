@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the dashboard reports, over a view
+"""DuckDB SQL stating the dashboard reports, over a view
 ``order_events``. Each constant states what one report returns."""
 
 from __future__ import annotations

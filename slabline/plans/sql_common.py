@@ -1,6 +1,6 @@
 """SQL fragments for the DuckDB reference queries that test the reports.
 
-The reference queries state each report's result in plain SQL with other
+These queries state each report's result in plain SQL with other
 methods than the Spark plans use (two group-bys and UNION ALL for the
 unnumbered rows, a calendar table for working days), so that agreement
 between the two is a real check.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the staging and session views, over views
+"""DuckDB SQL stating the staging and session views, over views
 ``event_files`` and ``session_lines``."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the final results of the streaming and
+"""DuckDB SQL stating the final results of the streaming and
 incremental jobs over ``order_events`` and ``event_files``."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the order, customer, trend and audit views,
+"""DuckDB SQL stating the order, customer, trend and audit views,
 over a view ``order_events``. Each constant states what one view returns;
 views whose result is approximate by design have none."""
 
