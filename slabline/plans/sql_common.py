@@ -1,4 +1,4 @@
-"""SQL fragments for the DuckDB reference queries that test the reports.
+"""SQL fragments for the DuckDB queries that test the reports.
 
 These queries state each report's result in plain SQL with other
 methods than the Spark plans use (two group-bys and UNION ALL for the
