@@ -60,14 +60,15 @@ def event_time(c="eventDate") -> Column:
     instant whatever the session time zone; NULL when it does not match
     or is not a real date and time."""
     c = _col(c)
-    day = parse_iso_day(F.regexp_extract(c, _EVENT_TIME_SHAPE, 1))
+    # Once the shape matches, every field sits at a fixed position.
+    day = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
     seconds = (
-        F.regexp_extract(c, _EVENT_TIME_SHAPE, 2).cast("long") * 3600
-        + F.regexp_extract(c, _EVENT_TIME_SHAPE, 3).cast("long") * 60
-        + F.regexp_extract(c, _EVENT_TIME_SHAPE, 4).cast("long")
+        F.substring(c, 12, 2).cast("long") * 3600
+        + F.substring(c, 15, 2).cast("long") * 60
+        + F.substring(c, 18, 2).cast("long")
     )
     instant = F.timestamp_seconds(F.unix_date(day).cast("long") * 86400 + seconds)
-    return F.when(c.rlike(_EVENT_TIME_SHAPE) & day.isNotNull(), instant)
+    return F.when(c.rlike(_EVENT_TIME_SHAPE), F.when(day.isNotNull(), instant))
 
 
 def epoch_day(c) -> Column:
