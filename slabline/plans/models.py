@@ -15,11 +15,11 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import FeatureHasher, HashingTF, StandardScaler, VectorAssembler
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slabline.config import DEFAULT, ReportConfig
@@ -124,6 +124,31 @@ def cancellation_examples(events: DataFrame, cfg: ReportConfig = DEFAULT) -> Dat
     return orders.where(F.col("accepted") == 1).drop("accepted")
 
 
+AUC_BINS = 1000
+
+
+def _area_under_roc(scored: DataFrame) -> tuple[int, int, float | None]:
+    """Rows, positives and the area under the ROC curve from a histogram of
+    predicted probabilities in ``AUC_BINS`` bins (scores in one bin count
+    as ties). The histogram has at most ``AUC_BINS`` rows whatever the
+    input size."""
+    p = vector_to_array(F.col("probability"))[1]
+    binned = scored.select(
+        F.least(F.floor(p * AUC_BINS), F.lit(AUC_BINS - 1)).cast("int").alias("bin"), F.col("label")
+    )
+    hist = binned.groupBy("bin").agg(
+        F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg")
+    )
+    below = F.sum("neg").over(Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1))
+    terms = hist.select(
+        "pos", "neg", (F.col("pos") * (F.coalesce(below, F.lit(0.0)) + 0.5 * F.col("neg"))).alias("wins")
+    )
+    total = terms.agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.sum("wins").alias("wins")).first()
+    pos, neg = int(total["pos"] or 0), int(total["neg"] or 0)
+    auc = total["wins"] / (pos * neg) if pos and neg else None
+    return pos + neg, pos, auc
+
+
 def cancellation_model(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Logistic model of the chance an accepted order is cancelled; area
     under the ROC curve on training and held-out orders (0.5 is chance)."""
@@ -144,13 +169,11 @@ def cancellation_model(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFr
     train = examples.where(~F.col("test"))
     model = pipeline.fit(train)
     scored = model.transform(examples)
-    evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC")
     spark = events.sparkSession
     out = []
     for split, part in (("train", scored.where(~F.col("test"))), ("test", scored.where(F.col("test")))):
-        counts = part.agg(F.count(F.lit(1)).alias("rows"), F.sum("label").alias("cancelled")).first()
-        auc = evaluator.evaluate(part) if counts["cancelled"] and counts["cancelled"] < counts["rows"] else None
-        out.append((split, int(counts["rows"]), int(counts["cancelled"] or 0), auc))
+        rows, cancelled, auc = _area_under_roc(part)
+        out.append((split, rows, cancelled, auc))
     return spark.createDataFrame(out, "split string, rows long, cancelled long, auc double")
 
 

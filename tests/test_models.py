@@ -89,3 +89,21 @@ def test_forecast_recovers_weekly_pattern(spark):
     for day_text, value in austin.items():
         weekend = dt.date.fromisoformat(day_text).weekday() >= 5
         assert abs(value - (0 if weekend else 70)) < 1e-6
+
+
+def test_area_under_roc_matches_pairwise_count(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from slabline.plans.models import _area_under_roc
+
+    # Made-up scores, one per bin, so the histogram is exact.
+    rng = random.Random(5)
+    scores = rng.sample(range(1000), 300)
+    rows = [(Vectors.dense([1 - s / 1000 - 0.0005, s / 1000 + 0.0005]), float(rng.random() < s / 1000)) for s in scores]
+    df = spark.createDataFrame(rows, ["probability", "label"])
+    n, pos, auc = _area_under_roc(df)
+    positives = [s for s, (_, y) in zip(scores, rows) if y == 1.0]
+    negatives = [s for s, (_, y) in zip(scores, rows) if y == 0.0]
+    wins = sum(1 for a in positives for b in negatives if a > b)
+    assert (n, pos) == (300, len(positives))
+    assert abs(auc - wins / (len(positives) * len(negatives))) < 1e-12
