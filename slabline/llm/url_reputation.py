@@ -99,9 +99,10 @@ def host_reputation(outcomes: DataFrame, long_suffixes: Sequence[str] = ("co.uk"
         "domain", shrunk(F.col("suffix_rate"), _prior_strength(domains)).alias("domain_rate"))
     strength = _prior_strength(hosts)
     rate = shrunk(F.col("domain_rate"), strength)
-    deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("n") + strength + 1))
-    return hosts.join(by_domain, "domain").withColumn("rate", rate).select(
-        "host", "rate", F.least(F.col("rate") + 1.96 * deviation, F.lit(1.0)).alias("upper"))
+    # score interval of the posterior: wide where few pages are known
+    weight, p, zz = F.col("n") + strength, F.col("rate"), 1.96**2
+    upper = (p + zz / (2 * weight) + 1.96 * F.sqrt(p * (1 - p) / weight + zz / (4 * weight * weight))) / (1 + zz / weight)
+    return hosts.join(by_domain, "domain").withColumn("rate", rate).select("host", "rate", upper.alias("upper"))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
