@@ -25,9 +25,9 @@ from slabline.functions.text import _col, ascii_only
 # weekly count.
 _EPOCH = _dt.date(1970, 1, 1)
 _ANCHOR_UNIX_DAY = 4
-_DAY_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}$"
-_ISO_DAY_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
-_EVENT_TIME_SHAPE = r"^(\d{4}-\d{2}-\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
+_DAY_SHAPE = r"\A\d{4}-\d{1,2}-\d{1,2}\z"
+_ISO_DAY_SHAPE = r"\A\d{4}-\d{2}-\d{2}\z"
+_EVENT_TIME_SHAPE = r"\A(\d{4}-\d{2}-\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
 
 
 def parse_day(c) -> Column:

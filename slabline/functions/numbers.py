@@ -21,7 +21,7 @@ QUANTITY_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _LONG_LOW = -9.223372036854775808e18
 _LONG_HIGH = 9.223372036854775808e18
 # Integer text read by the Hive text format: sign, digits, optional fraction.
-INTEGER_PATTERN = r"^[+-]?\d+(\.\d+)?$"
+INTEGER_PATTERN = r"\A[+-]?\d+(\.\d*)?\z"
 
 
 def is_decimal_text(c) -> Column:
@@ -60,9 +60,10 @@ def quantity_outcome(c="itemQuantity") -> Column:
 
 def hive_int(c, bits: int = 32) -> Column:
     """Read text as the Hive text format reads an int column: an optional
-    sign and digits, with any '.digits' part dropped (12.7 gives 12);
-    anything else, including surrounding spaces and values out of range,
-    is NULL."""
+    sign and digits, with a point and what follows it dropped (12.7 and
+    '12.' give 12);
+    anything else, including surrounding spaces, line ends and values out
+    of range, is NULL."""
     c = _col(c)
     whole = F.regexp_extract(c, r"^([+-]?\d+)", 1)
     target = "int" if bits == 32 else "long"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from slabline.config import DEFAULT, ReportConfig
 from slabline.jobs.common import order_events, write_parquet
 from slabline.plans import reports as R
-from slabline.sources.feeds import json_array, write_feed, write_text_file
+from slabline.sources.feeds import feed_records, write_feed, write_json_array
 from slabline.sources.folders import output_dir
 
 
@@ -39,7 +39,7 @@ def publish_report(
     finally:
         agg.unpersist()
     if feed is not None:
-        write_feed(report, feed, f"{out}/{name}.json", cfg, check_size=feed in ("lead", "material"))
+        write_feed(report, feed, f"{out}/{name}.json", cfg)
     return report
 
 
@@ -89,8 +89,8 @@ def complete_daily_by_type(spark: SparkSession, data_dir: str, out_dir: str | No
     out = output_dir(spark, out_dir, name)
     report = publish_report(spark, name, order_events(spark, data_dir), R.COMPLETE_REPORT, None, DEFAULT, out)
     order = [F.col("orders") != 0, F.col("eventDay"), F.col("status"), F.col("type"), F.col("orders")]
-    feed = json_array(report, ["eventDay", "status", "type", "orders", "sqFt"], order)
-    write_text_file(feed, f"{out}/{name}.json")
+    feed = feed_records(report, ["eventDay", "status", "type", "orders", "sqFt"], order)
+    write_json_array(feed, f"{out}/{name}.json")
     return report
 
 

@@ -14,11 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Aggregated totals hold at most two rows per grid cell, so their size is
-# bounded by the grid. Up to this many cells they are broadcast to the
-# grid; beyond it the join shuffles both sides.
-BROADCAST_CELL_LIMIT = 2_000_000
-
 
 def date_range(spark: SparkSession, start: str, end: str, name: str = "eventDay") -> DataFrame:
     """One yyyy-MM-dd text per day from ``start`` to ``end``, both included,
@@ -51,24 +46,15 @@ def calendar_grid(
     return grid
 
 
-def grid_cells(days: int, domains: Sequence[tuple[str, Sequence[str]]]) -> int:
-    cells = days
-    for _, values in domains:
-        cells *= len(values)
-    return cells
-
-
 def densify(
     grid: DataFrame,
     totals: DataFrame,
     keys: Sequence[str],
     measures: Sequence[str],
-    cells: int,
 ) -> DataFrame:
     """Left join from the grid: totals outside the grid vanish, empty cells
     get 0 for every measure. A cell can match more than one total row."""
-    right = F.broadcast(totals) if cells <= BROADCAST_CELL_LIMIT else totals
-    joined = grid.join(right, list(keys), "left")
+    joined = grid.join(totals, list(keys), "left")
     return joined.withColumns(
         {m: F.coalesce(F.col(m), F.lit(0)).cast("long") for m in measures}
     )

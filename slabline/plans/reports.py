@@ -23,7 +23,6 @@ from slabline.operators.aggregation import count_orders, order_totals
 from slabline.operators.calendar import (
     calendar_grid,
     densify,
-    grid_cells,
     in_calendar_text,
 )
 from slabline.operators.lines import (
@@ -132,8 +131,9 @@ def build_report(events: DataFrame, spec: ReportSpec, cfg: ReportConfig = DEFAUL
 
 def totals_and_rejects(events: DataFrame, spec: ReportSpec, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """One scan, one aggregation: the report's per-order totals (rows with
-    a NULL ``reason``) and its rejected rows, equal ones grouped with their
-    number of ``copies`` and the 15 event columns in ``row``.
+    a NULL ``reason``) and its rejected rows, with the 15 event columns in
+    ``row``. A number of its own keeps each rejected row apart, so many
+    equal ones spread over all tasks.
 
     Only the filters and, for grid reports, the cheap grid test run before
     the projection; rows that miss their keys are dropped by
@@ -148,10 +148,9 @@ def totals_and_rejects(events: DataFrame, spec: ReportSpec, cfg: ReportConfig =
         reason.alias("reason"),
         *[c.alias(n) for n, c in line.items()],
         F.when(reason.isNotNull(), F.struct(*[F.col(c) for c in EVENT_COLUMNS])).alias("row"),
+        F.when(reason.isNotNull(), F.monotonically_increasing_id()).alias("rejected"),
     )
-    return tagged.groupBy("reason", *spec.keys, "orderNumber", "row").agg(
-        F.sum("sqft").alias("Sqrft"), F.count(F.lit(1)).alias("copies")
-    )
+    return tagged.groupBy("reason", *spec.keys, "orderNumber", "row", "rejected").agg(F.sum("sqft").alias("Sqrft"))
 
 
 def _keyed_totals(spec: ReportSpec) -> Column:
@@ -172,11 +171,8 @@ def valid_totals(agg: DataFrame, spec: ReportSpec) -> DataFrame:
 
 
 def rejected_rows(agg: DataFrame) -> DataFrame:
-    """Rejected rows with their reason; repeated rows repeated."""
-    rejected = agg.where(F.col("reason").isNotNull())
-    return rejected.select(
-        "reason", F.explode(F.array_repeat("row", F.col("copies").cast("int"))).alias("r")
-    ).select("reason", *[F.col(f"r.{c}").alias(c) for c in EVENT_COLUMNS])
+    """Every rejected row with its reason."""
+    return agg.where(F.col("reason").isNotNull()).select("reason", "row.*")
 
 
 def _named(df: DataFrame, dimension: str) -> DataFrame:
@@ -196,7 +192,7 @@ def _dense_from_totals(values: Callable[[ReportConfig], Sequence[str]], name: st
         )
         domains = [("status", cfg.statuses), ("dimension", values(cfg))]
         grid = calendar_grid(totals.sparkSession, cfg.calendar_start, cfg.calendar_end, domains)
-        dense = densify(grid, counted, CELL, ["orders", "sqFt"], grid_cells(cfg.calendar_days, domains))
+        dense = densify(grid, counted, CELL, ["orders", "sqFt"])
         return _named(dense, name)
 
     return build
@@ -212,8 +208,7 @@ def _status_from_totals(totals: DataFrame, cfg: ReportConfig) -> DataFrame:
     domains = [("status", cfg.statuses)]
     grid = calendar_grid(totals.sparkSession, cfg.calendar_start, cfg.calendar_end, domains)
     dense = densify(
-        grid, counted, ("eventDay", "status"), ["orders", "sqFt", "unnumbered_sqFt"],
-        grid_cells(cfg.calendar_days, domains),
+        grid, counted, ("eventDay", "status"), ["orders", "sqFt", "unnumbered_sqFt"]
     )
     return dense.select("eventDay", "status", "orders", "sqFt", "unnumbered_sqFt")
 
@@ -223,7 +218,7 @@ def _type_region_from_totals(totals: DataFrame, cfg: ReportConfig) -> DataFrame:
     counted = count_orders(totals, keys, zero_is_order=False, separate_zero=False)
     domains = [("status", cfg.statuses), ("dimension", cfg.order_types), ("region", cfg.regions)]
     grid = calendar_grid(totals.sparkSession, cfg.calendar_start, cfg.calendar_end, domains)
-    dense = densify(grid, counted, keys, ["orders", "sqFt"], grid_cells(cfg.calendar_days, domains))
+    dense = densify(grid, counted, keys, ["orders", "sqFt"])
     return dense.select("eventDay", "status", F.col("dimension").alias("type"), "region", "orders", "sqFt")
 
 
@@ -417,7 +412,7 @@ def lead_time_histogram_dense(events: DataFrame, cfg: ReportConfig = DEFAULT) ->
     counted = count_orders(order_totals(lines, CELL), CELL, zero_is_order=True, separate_zero=False)
     domains = [("status", cfg.statuses), ("dimension", LEAD_BUCKETS)]
     grid = calendar_grid(events.sparkSession, cfg.calendar_start, cfg.calendar_end, domains)
-    dense = densify(grid, counted, CELL, ["orders", "sqFt"], grid_cells(cfg.calendar_days, domains))
+    dense = densify(grid, counted, CELL, ["orders", "sqFt"])
     return _named(dense, "bucket")
 
 

@@ -1,14 +1,13 @@
 """Dashboard feeds: one compact JSON array of records per report.
 
-A feed is one document, so its last step runs in one task: the records are
-serialised in parallel, then gathered into one array. That suits the
-reports, whose size is fixed by calendar x statuses x dimension values and
-not by the event volume. ``MAX_FEED_RECORDS`` guards the sparse reports;
-larger outputs belong in JSON Lines (``DataFrame.write.json``).
+The records are sorted by range and written in parallel as text parts. The
+parts are then copied in order into the named file through a buffered
+stream that adds the brackets, so a feed of any size fits.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,23 +17,6 @@ from slabline.config import DEFAULT, ReportConfig
 from slabline.operators.calendar import position_in
 from slabline.sources import files
 
-MAX_FEED_RECORDS = 5_000_000
-
-
-def json_array(df: DataFrame, columns: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row, column ``feed``: the records of ``columns`` as a JSON array
-    of objects (keys in column order) sorted by ``order``."""
-    keys = [c.alias(f"k{i}") for i, c in enumerate(order)]
-    record = F.struct(*[F.col(c) for c in columns]).alias("record")
-    entries = df.select(F.struct(*keys, record).alias("e"))
-    gathered = entries.agg(F.array_sort(F.collect_list("e")).alias("entries"))
-    return gathered.select(
-        F.coalesce(
-            F.to_json(F.transform("entries", lambda e: e["record"])), F.lit("[]")
-        ).alias("feed")
-    )
-
-
 def dense_feed_order(dimension: str, values: Sequence[str], cfg: ReportConfig = DEFAULT) -> list[Column]:
     """Day, then status and dimension in list order, then the orders-0 row
     first within a cell."""
@@ -54,8 +36,14 @@ def sparse_feed_order(dimension: str) -> list[Column]:
 REPORT_COLUMNS = ("eventDay", "status", "{dim}", "orders", "sqFt")
 
 
+def feed_records(report: DataFrame, columns: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The records of ``columns`` as compact JSON objects, one per row, in
+    the feed's order."""
+    return report.sort(*order).select(F.to_json(F.struct(*columns)).alias("record"))
+
+
 def report_feed(report: DataFrame, kind: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """The feed of a type, region, lead or material report."""
+    """The feed records of a type, region, lead or material report."""
     dim = {"type": "type", "region": "region", "lead": "leadTime", "material": "material"}[kind]
     if kind == "type":
         order = dense_feed_order(dim, cfg.order_types, cfg)
@@ -64,60 +52,27 @@ def report_feed(report: DataFrame, kind: str, cfg: ReportConfig = DEFAULT) -> Da
     else:
         order = sparse_feed_order(dim)
     columns = [c.format(dim=dim) for c in REPORT_COLUMNS]
-    return json_array(report, columns, order)
-
-
-def write_text_file(df: DataFrame, path: str) -> str:
-    """Overwrite ``path`` with the single text column of ``df``, one line
-    (and a newline) per row."""
-    spark = df.sparkSession
-    staging = path.rstrip("/") + ".writing"
-    df.coalesce(1).write.mode("overwrite").text(staging)
-    parts = files.list_files(spark, staging, ".txt")
-    if len(parts) != 1:
-        raise IOError(f"expected one part file in {staging}, found {len(parts)}")
-    files.move_into_place(spark, parts[0], path)
-    files.delete(spark, staging)
-    return path
+    return feed_records(report, columns, order)
 
 
-def check_feed_size(report: DataFrame, limit: int = MAX_FEED_RECORDS) -> None:
-    n = report.count()
-    if n > limit:
-        raise ValueError(
-            f"feed would hold {n} records, more than {limit}; write JSON Lines instead"
-        )
+def write_json_array(records: DataFrame, path: str) -> str:
+    """Overwrite ``path`` with the records as one JSON array and a newline."""
+    spark = records.sparkSession
+    staging = f"{path.rstrip('/')}.writing-{uuid.uuid4().hex}"
+    records.write.option("lineSep", ",").text(f"{staging}/parts")
+    parts = files.list_files(spark, f"{staging}/parts", ".txt")
+    files.join_files(spark, parts, f"{staging}/feed", before="[", after="]\n", drop_last=1)
+    files.move_into_place(spark, f"{staging}/feed", path)
+    files.delete(spark, staging)
+    return path
 
 
-def write_feed(report: DataFrame, kind: str, path: str, cfg: ReportConfig = DEFAULT, check_size: bool = False) -> str:
+def write_feed(report: DataFrame, kind: str, path: str, cfg: ReportConfig = DEFAULT) -> str:
     """Overwrite ``path`` with the report's feed: one array and a newline."""
-    if check_size:
-        check_feed_size(report)
-    return write_text_file(report_feed(report, kind, cfg), path)
-
-
-def write_text_files(df: DataFrame, key: str, value: str, paths: dict[str, str]) -> dict[str, str]:
-    """Write each row's ``value`` to the file named for its ``key`` in
-    ``paths``, all in one job (one text folder per key, then renamed)."""
-    spark = df.sparkSession
-    staging = min(paths.values()).rsplit("/", 1)[0] + "/.feeds-writing"
-    df.select(F.col(key).alias("key"), F.col(value)).repartition(len(paths), "key").write.mode(
-        "overwrite"
-    ).partitionBy("key").text(staging)
-    for k, path in paths.items():
-        parts = files.list_files(spark, f"{staging}/key={k}", ".txt")
-        if len(parts) != 1:
-            raise IOError(f"expected one part file for {k}, found {len(parts)}")
-        files.move_into_place(spark, parts[0], path)
-    files.delete(spark, staging)
-    return paths
+    return write_json_array(report_feed(report, kind, cfg), path)
 
 
 def write_report_feeds(views: dict[str, DataFrame], folder: str, cfg: ReportConfig = DEFAULT) -> dict[str, str]:
     """Overwrite ``<folder>/<kind>.json`` with the feed of each report view
-    (kind: type, region, lead or material), in one job."""
-    feeds = None
-    for kind, view in views.items():
-        one = report_feed(view, kind, cfg).select(F.lit(kind).alias("kind"), "feed")
-        feeds = one if feeds is None else feeds.unionByName(one)
-    return write_text_files(feeds, "kind", "feed", {k: f"{folder}/{k}.json" for k in views})
+    (kind: type, region, lead or material)."""
+    return {kind: write_feed(view, kind, f"{folder}/{kind}.json", cfg) for kind, view in views.items()}

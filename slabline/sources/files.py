@@ -37,6 +37,29 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     return sorted(out)
 
 
+def join_files(spark: SparkSession, parts: list[str], target: str, before: str, after: str, drop_last: int) -> None:
+    """Copy ``parts`` one after the other into ``target``, between two short
+    texts and without the last ``drop_last`` bytes. The bytes stream through
+    a small buffer."""
+    copy = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.copyLarge
+    fs, out_path = _fs(spark, target)
+    sources = [_fs(spark, p)[1] for p in parts]
+    sizes = [fs.getFileStatus(p).getLen() for p in sources]
+    last = max((i for i, n in enumerate(sizes) if n), default=-1)
+    out = fs.create(out_path, True)
+    try:
+        out.write(bytearray(before.encode()))
+        for i, (source, size) in enumerate(zip(sources, sizes)):
+            stream = fs.open(source)
+            try:
+                copy(stream, out, 0, size - (drop_last if i == last else 0))
+            finally:
+                stream.close()
+        out.write(bytearray(after.encode()))
+    finally:
+        out.close()
+
+
 def move_into_place(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` (a file this job wrote) to ``target``, replacing
     an existing file there in one rename."""

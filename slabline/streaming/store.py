@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from slabline.config import DEFAULT, ReportConfig
 from slabline.operators.aggregation import count_orders
-from slabline.operators.calendar import calendar_grid, densify, grid_cells, in_calendar_text
+from slabline.operators.calendar import calendar_grid, densify, in_calendar_text
 from slabline.operators.lines import TYPE_LINES, report_lines
 from slabline.sources import files
 
@@ -168,8 +168,7 @@ class TypeReportStore:
         domains = [("status", cfg.statuses), ("dimension", cfg.order_types)]
         grid = calendar_grid(self.spark, cfg.calendar_start, cfg.calendar_end, domains)
         dense = densify(
-            grid, self.cells(), ("eventDay", "status", "dimension"), ["orders", "sqFt"],
-            grid_cells(cfg.calendar_days, domains),
+            grid, self.cells(), ("eventDay", "status", "dimension"), ["orders", "sqFt"]
         )
         return dense.select(
             "eventDay", "status", F.col("dimension").alias("type"), "orders", "sqFt"

@@ -159,7 +159,7 @@ def test_business_lead_time_matches_numpy(spark, pairs):
 
 def test_hive_int(spark):
     cases = {"123": 123, "-7": -7, "12.7": 12, "+3.0": 3, " 9 ": None, "A-17": None, "": None,
-             "12.": None, "99999999999": None, None: None}
+             "12.": 12, "12\r": None, "12\n": None, "99999999999": None, None: None}
     rows = one_col(spark, list(cases)).select("c", hive_int("c").alias("v")).collect()
     assert {r["c"]: r["v"] for r in rows} == cases
 

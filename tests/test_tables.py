@@ -109,3 +109,41 @@ def test_text_table_over_staged_folder(spark, scratch):
     refresh_table(spark, "t_staged_text")
     assert spark.table("t_staged_text_rows").count() == 16
     assert spark.table("t_staged_text_rows").where("orderNumber = 0").count() == 1
+
+
+def test_feed_of_several_parts(spark, scratch):
+    rows = spark.range(5000).selectExpr("string(id % 97) eventDay", "'s' status", "string(id) material", "1L orders", "id sqFt")
+    path = f"{scratch}/large.json"
+    write_feed(rows.repartition(7), "material", path)
+    with open(path) as f:
+        records = json.load(f)
+    keys = [(r["eventDay"], r["status"], r["material"]) for r in records]
+    assert len(keys) == 5000 and keys == sorted(keys)
+    write_feed(rows.where("false"), "material", path)
+    with open(path) as f:
+        assert f.read() == "[]\n"
+
+
+def test_rejected_rows_keep_every_copy(spark, golden):
+    from slabline.config import DEFAULT
+    from slabline.plans import combined, reports
+
+    bad = golden.limit(1).selectExpr("* except(itemQuantity)", "'N/A' itemQuantity").select(golden.columns)
+    events = golden.union(bad.crossJoin(spark.range(50)).drop("id"))
+    for rejected in (
+        reports.rejected_rows(reports.totals_and_rejects(events, reports.TYPE_REPORT)),
+        combined.quarantine_from_aggregate(combined.combined_aggregate(events, DEFAULT)).where("report = 'region'"),
+    ):
+        assert rejected.where("itemQuantity = 'N/A'").count() == 50
+
+
+def test_loads_reach_the_declared_table(spark, scratch):
+    from slabline.jobs.staging import load_staged_lines
+
+    lines = spark.createDataFrame([("f", 1, "2017-03-01 08:00:00|A|C|12\r")], "file_name string, line_no long, value string")
+    for folder in ("one", "two"):
+        load_staged_lines(spark, lines, f"{scratch}/{folder}", "events_loaded_twice")
+    rows = spark.table("events_loaded_twice").collect()
+    assert [r["orderNumber"] for r in rows] == [None, None]
+    load_staged_lines(spark, lines, f"{scratch}/two", "events_loaded_twice", overwrite=True)
+    assert spark.table("events_loaded_twice").count() == 1

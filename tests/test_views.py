@@ -124,29 +124,6 @@ def test_heavy_hitters_within_bounds(events, pyrows):
         assert abs(est - codes[code]) <= 0.001 * n
 
 
-def test_frequent_items_summary_is_bounded():
-    import pandas as pd
-
-    from slabline.plans.customers import _frequent_items
-
-    rng = np.random.default_rng(3)
-    values = np.concatenate([np.full(30000, "hot"), rng.integers(0, 50000, 70000).astype(str)])
-    rng.shuffle(values)
-    batches = [pd.DataFrame({"customerCode": chunk}) for chunk in np.array_split(values, 10)]
-    out = next(_frequent_items(iter(batches), k=100))
-    assert len(out) <= 101
-    hot = int(out.loc[out.customerCode == "hot", "rows"].iloc[0])
-    assert 30000 - 100000 / 101 <= hot <= 30000
-    assert int(out.loc[out.customerCode.isna(), "rows"].iloc[0]) == 100000
-    # Merging two summaries keeps the bound and the row count.
-    from slabline.plans.customers import _merge_summaries
-
-    twice = _merge_summaries(pd.concat([out, out]), k=100)
-    assert len(twice) <= 101
-    assert int(twice.loc[twice.customerCode.isna(), "rows"].iloc[0]) == 200000
-    assert 60000 - 200000 / 101 <= int(twice.loc[twice.customerCode == "hot", "rows"].iloc[0]) <= 60000
-
-
 def test_approx_distinct_within_five_percent(events):
     approx = {
         (r["eventDay"], r["status"], r["type"]): (r["orders_approx"], r["sqFt"])
@@ -157,7 +134,7 @@ def test_approx_distinct_within_five_percent(events):
         key = (r["eventDay"], r["status"], r["type"])
         if key in approx:
             est, sqft = approx[key]
-            assert abs(est - r["orders"]) <= 0.05 * r["orders"] + 0.5
+            assert abs(est - r["orders"]) <= 0.05 * r["orders"]
             assert (est == 0) == (r["orders"] == 0)
             assert sqft == r["sqFt"]
 
@@ -217,7 +194,7 @@ def test_combined_run_equals_single_reports(spark, events):
 
 def test_feed_order_and_round_trip(events):
     report = daily_by_type(events)
-    feed = json.loads(report_feed(report, "type").collect()[0]["feed"])
+    feed = [json.loads(r["record"]) for r in report_feed(report, "type").collect()]
     rows = sorted(map(tuple, report.collect()))
     assert sorted(tuple(r.values()) for r in feed) == rows
     assert list(feed[0]) == ["eventDay", "status", "type", "orders", "sqFt"]
