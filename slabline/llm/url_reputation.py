@@ -16,6 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slabline.llm.storage import stored
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -83,7 +85,10 @@ def host_reputation(outcomes: DataFrame, long_suffixes: Sequence[str] = ("co.uk"
     a bound that it stays below with a probability of about 0.975, from
     labelled pages (host, good). Null labels are left out."""
     good = F.col("good").cast("boolean")
-    hosts = outcomes.where(good.isNotNull()).groupBy("host").agg(F.count("*").alias("n"), F.count_if(good).alias("k")).select(
+    # Every level and its prior read these counts, so pages are labelled once.
+    counts = stored(
+        outcomes.where(good.isNotNull()).groupBy("host").agg(F.count("*").alias("n"), F.count_if(good).alias("k")), "host-outcomes")
+    hosts = counts.select(
         "*", domain_of(F.col("host"), long_suffixes).alias("domain"), suffix_of(F.col("host"), long_suffixes).alias("suffix"))
     sums = [F.sum("n").alias("n"), F.sum("k").alias("k")]
     domains = hosts.groupBy("domain", "suffix").agg(*sums)
