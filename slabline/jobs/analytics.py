@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slabline.jobs.common import order_events, write_parquet
-from slabline.plans import customers, orders, quality, trends
+from slabline.jobs.common import holidays, order_events, write_parquet
+from slabline.plans import customers, orders, planning, quality, trends
 from slabline.sources.folders import output_dir
 
 
@@ -61,6 +61,22 @@ def customer_first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_first_orders(order_events(spark, data_dir))
 
 
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_retention_cohorts(order_events(spark, data_dir))
+
+
+def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.order_documents(order_events(spark, data_dir))
+
+
+def slab_requirements_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.slab_requirements_by_week(order_events(spark, data_dir))
+
+
+def installation_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.installation_conflicts(order_events(spark, data_dir), holidays(spark, data_dir))
+
+
 def heavy_hitter_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.heavy_hitter_customers(order_events(spark, data_dir))
 

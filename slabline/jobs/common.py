@@ -19,6 +19,10 @@ def session_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "session_lines")
 
 
+def holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "holidays")
+
+
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` and return the written table, read back."""
     df.write.mode("overwrite").parquet(path)

@@ -18,7 +18,7 @@ from slabline.operators.calendar import calendar_grid
 from slabline.operators.lines import REGION_LINES, aliased_type, is_sample, report_lines
 from slabline.operators.series import running_total
 
-def _numbered():
+def is_numbered():
     return F.col("orderNumber").isNotNull() & (F.col("orderNumber") != 0)
 
 
@@ -30,7 +30,7 @@ def order_status_history(events: DataFrame) -> DataFrame:
     """Per order and status (as written): first and last event day, rows
     and distinct days."""
     day = _iso_event_day()
-    rows = events.where(_numbered() & F.col("orderStatus").isNotNull() & day.isNotNull()).select(
+    rows = events.where(is_numbered() & F.col("orderStatus").isNotNull() & day.isNotNull()).select(
         "orderNumber", "orderStatus", day.alias("day")
     )
     return rows.groupBy("orderNumber", "orderStatus").agg(
@@ -45,7 +45,7 @@ def order_latest_status(events: DataFrame) -> DataFrame:
     """Each order's latest status and time; ties at the latest time go to
     the greatest status text."""
     t = event_time("eventDate")
-    rows = events.where(_numbered() & F.col("orderStatus").isNotNull() & t.isNotNull()).select(
+    rows = events.where(is_numbered() & F.col("orderStatus").isNotNull() & t.isNotNull()).select(
         "orderNumber", F.col("orderStatus").alias("status"), t.alias("t")
     )
     agg = rows.groupBy("orderNumber").agg(
@@ -62,7 +62,7 @@ def order_latest_status(events: DataFrame) -> DataFrame:
     )
 
 
-def _status_key():
+def status_key():
     return F.lower(F.regexp_replace(F.col("orderStatus"), r"^\s+|\s+$", ""))
 
 
@@ -74,8 +74,8 @@ def _backlog(events: DataFrame, cfg: ReportConfig, by_region: bool) -> DataFrame
     day; the backlog is the running sum of the daily changes, so only one
     row per day (and region) ever leaves the per-order aggregation."""
     day = _iso_event_day()
-    st = _status_key()
-    rows = events.where(_numbered() & ~is_sample(cfg) & day.isNotNull()).select(
+    st = status_key()
+    rows = events.where(is_numbered() & ~is_sample(cfg) & day.isNotNull()).select(
         "orderNumber", day.alias("day"), st.alias("st"), "regionName"
     )
     per_order = rows.groupBy("orderNumber").agg(
@@ -163,7 +163,7 @@ def status_transition_counts(events: DataFrame) -> DataFrame:
     their first event time (ties by status text)."""
     t = event_time("eventDate")
     firsts = (
-        events.where(_numbered() & F.col("orderStatus").isNotNull() & t.isNotNull())
+        events.where(is_numbered() & F.col("orderStatus").isNotNull() & t.isNotNull())
         .select("orderNumber", F.col("orderStatus").alias("status"), t.alias("t"))
         .groupBy("orderNumber", "status")
         .agg(F.min("t").alias("t"))
@@ -180,7 +180,7 @@ def cancellation_rate_by_type(events: DataFrame, cfg: ReportConfig = DEFAULT) ->
     of them were cancelled, and the share."""
     day = _iso_event_day()
     rows = events.where(
-        _numbered() & ~is_sample(cfg) & F.col("orderType").isNotNull() & day.isNotNull()
+        is_numbered() & ~is_sample(cfg) & F.col("orderType").isNotNull() & day.isNotNull()
     ).select(
         "orderNumber",
         aliased_type(cfg).alias("type"),
@@ -209,7 +209,7 @@ def late_installations(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFr
     """Orders installed after their planned completion day."""
     inst = installed_day("installationDate")
     rows = events.where(
-        _numbered()
+        is_numbered()
         & F.col("plannedCompletionDate").isNotNull()
         & inst.isNotNull()
         & (F.col("installationDate") != cfg.placeholder_date)
@@ -267,7 +267,7 @@ def order_cycle_times(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFra
     An order's region is its least region text; orders shipped before
     they were accepted are left out."""
     day = _iso_event_day()
-    rows = events.where(_numbered() & ~is_sample(cfg) & day.isNotNull()).select(
+    rows = events.where(is_numbered() & ~is_sample(cfg) & day.isNotNull()).select(
         "orderNumber", "regionName", "orderStatus", day.alias("day")
     )
     per_order = rows.groupBy("orderNumber").agg(
@@ -298,7 +298,7 @@ def rework_rate_by_material(events: DataFrame, cfg: ReportConfig = DEFAULT) -> D
     counts under each."""
     from slabline.functions.text import fold_case
 
-    rows = events.where(_numbered() & ~is_sample(cfg) & F.col("material").isNotNull() & (F.col("material") != "")).select(
+    rows = events.where(is_numbered() & ~is_sample(cfg) & F.col("material").isNotNull() & (F.col("material") != "")).select(
         "orderNumber",
         fold_case("material").alias("material"),
         F.lower(F.col("orderType")).isin("rework", "remake").alias("rework"),

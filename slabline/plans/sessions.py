@@ -60,3 +60,18 @@ def latest_session_per_address(lines: DataFrame) -> DataFrame:
         F.col("latest.created").alias("session_create_date"),
         "sessions",
     )
+
+
+def builder_session_volume(lines: DataFrame) -> DataFrame:
+    """Distinct sessions and addresses per builder and month of creation,
+    to see which builders bring the work. A missing builder is a group of
+    its own."""
+    sessions = parse_session_lines(lines).where(
+        F.col("session_id").isNotNull() & F.col("session_create_date").isNotNull()
+    )
+    return sessions.groupBy(
+        "builder_id", F.date_format("session_create_date", "yyyy-MM").alias("month")
+    ).agg(
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct("address_id").alias("addresses"),
+    )
