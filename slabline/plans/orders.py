@@ -48,10 +48,13 @@ def order_latest_status(events: DataFrame) -> DataFrame:
     rows = events.where(is_numbered() & F.col("orderStatus").isNotNull() & t.isNotNull()).select(
         "orderNumber", F.col("orderStatus").alias("status"), t.alias("t")
     )
-    agg = rows.groupBy("orderNumber").agg(
-        F.max(F.struct("t", "status")).alias("latest"),
-        F.min("t").alias("first_time"),
-        F.count_distinct("status").cast("int").alias("statuses"),
+    # Times are reduced per status first, so only an order's few statuses
+    # are compared as pairs.
+    per_status = rows.groupBy("orderNumber", "status").agg(F.max("t").alias("last"), F.min("t").alias("first"))
+    agg = per_status.groupBy("orderNumber").agg(
+        F.max(F.struct(F.col("last").alias("t"), "status")).alias("latest"),
+        F.min("first").alias("first_time"),
+        F.count(F.lit(1)).cast("int").alias("statuses"),
     )
     return agg.select(
         "orderNumber",
@@ -270,10 +273,12 @@ def order_cycle_times(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFra
     rows = events.where(is_numbered() & ~is_sample(cfg) & day.isNotNull()).select(
         "orderNumber", "regionName", "orderStatus", day.alias("day")
     )
-    per_order = rows.groupBy("orderNumber").agg(
+    per_region = rows.groupBy("orderNumber", "regionName").agg(
         F.min(F.when(F.col("orderStatus") == "Accepted", F.col("day"))).alias("accepted"),
         F.min(F.when(F.col("orderStatus") == "Shipped", F.col("day"))).alias("shipped"),
-        F.min("regionName").alias("region"),
+    )
+    per_order = per_region.groupBy("orderNumber").agg(
+        F.min("accepted").alias("accepted"), F.min("shipped").alias("shipped"), F.min("regionName").alias("region")
     )
     cycles = per_order.where(
         F.col("region").isNotNull() & (F.col("shipped") >= F.col("accepted"))
