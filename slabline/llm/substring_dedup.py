@@ -7,6 +7,9 @@ document only are done, and equal segments need no comparison. What is left
 are different segments around the same sequence, for example where copies of
 a passage begin to differ: they are dealt into shards by sequence, each
 shard is indexed, and backward search finds all occurrences of each window.
+A sequence with more different segments than a shard holds, such as a phrase
+of a licence, is not indexed: its windows are grouped by their own hash,
+which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -142,6 +145,23 @@ def _search_shard(window: int):
     return search
 
 
+def _windows_of(segments: DataFrame, window: int) -> DataFrame:
+    """Each window of listed segments: its place in the segment and its hash."""
+
+    def batch(batches):
+        for b in batches:
+            for i, data in enumerate(b.column(3)):
+                words = np.frombuffer(data.as_buffer(), np.uint64)
+                at = np.arange(len(words) - window + 1)
+                take = pa.array(np.full(len(at), i))
+                yield pa.RecordBatch.from_arrays(
+                    [*(b.column(c).take(take) for c in range(3)), pa.array(at.astype(np.int32)),
+                     pa.array(span_hashes(words, at, at + window).view(np.int64))],
+                    names=["doc_id", "key", "content", "skip", "hash"])
+
+    return _words_of(segments, window).mapInArrow(batch, "doc_id long, key long, content long, skip int, hash long")
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50,
                       shard_words: int = SHARD_WORDS) -> DataFrame:
     """(doc_id, begin, length): the runs of words covered by windows of
@@ -151,20 +171,31 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     segments = stored(_all_segments(texts, window), "segments")
     kinds = segments.groupBy("key", "content").agg(
         F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.min(F.struct("doc_id", "begin", "many")).alias("sample"))
+    size = F.col("sample.many") + (window - 1)
     shared = stored(
         kinds.join(
-            kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.min("earliest").alias("a"), F.max("latest").alias("b"))
-            .where("a != b").select("key", "kinds"), "key"), "shared-segments")
+            kinds.groupBy("key").agg(
+                F.count("*").alias("kinds"), F.sum(size).alias("words"), F.min("earliest").alias("a"), F.max("latest").alias("b"))
+            .where("a != b").select("key", "kinds", "words"), "key"), "shared-segments")
+
+    def with_texts(kinds: DataFrame) -> DataFrame:
+        lists = kinds.groupBy(F.col("earliest").alias("doc_id")).agg(F.collect_list(F.struct(
+            "key", "content", F.col("sample.begin").alias("begin"), F.col("sample.many").alias("many"))).alias("segments"))
+        return texts.join(lists, "doc_id")
 
     different = shared.where("kinds > 1")
-    total = different.agg(F.sum(F.col("sample.many") + (window - 1))).first()[0] or 0
-    lists = different.groupBy(F.col("earliest").alias("doc_id")).agg(F.collect_list(F.struct(
-        "key", "content", F.col("sample.begin").alias("begin"), F.col("sample.many").alias("many"))).alias("segments"))
-    shard = F.pmod(F.xxhash64("key"), F.lit(-(-total // shard_words) or 1))
+    fits = F.col("words") <= shard_words
+    total, too_wide = different.agg(F.sum(F.when(fits, size)), F.count_if(~fits)).first()
+    shard = F.pmod(F.xxhash64("key"), F.lit(-(-(total or 0) // shard_words) or 1))
     later = (
-        _words_of(texts.join(lists, "doc_id"), window).groupBy(shard.alias("shard"))
+        _words_of(with_texts(different.where(fits)), window).groupBy(shard.alias("shard"))
         .applyInArrow(_search_shard(window), "key long, content long, skip int, run int")
     )
+    if too_wide:
+        windows = stored(_windows_of(with_texts(different.where(~fits)), window), "windows")
+        earliest = windows.groupBy("key", "hash").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a != b")
+        later = later.union(
+            windows.join(earliest, ["key", "hash"]).where("doc_id != a").select("key", "content", "skip", F.lit(1).alias("run")))
     held = segments.join(shared.select("key", "content", "earliest"), ["key", "content"])
     copies = held.where("doc_id != earliest").select("doc_id", "begin", (F.col("many") + (window - 1)).alias("length"))
     originals = held.where("doc_id = earliest").join(later, ["key", "content"]).select(

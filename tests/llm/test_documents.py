@@ -102,8 +102,10 @@ def test_passages_equal_a_table_of_windows(odd_docs, no_docs):
             if first.setdefault(tuple(w[i : i + 50]), d) < d:
                 keep[i : i + 50] = [False] * 50
         expected[d] = (len(w), len(w) - sum(keep), " ".join(x for x, k in zip(w, keep) if k))
-    got = by_id(without_repeated_passages(odd_docs, shard_words=200))
-    assert {d: (r["n_words"], r["n_removed"], r["kept"]) for d, r in got.items()} == expected
+    # one shard, several shards, and sequences too wide for a shard
+    for shard_words in (1_000_000, 500, 100):
+        got = by_id(without_repeated_passages(odd_docs, shard_words=shard_words))
+        assert {d: (r["n_words"], r["n_removed"], r["kept"]) for d, r in got.items()} == expected
     assert sum(x[1] for x in expected.values()) > 200
     assert without_repeated_passages(no_docs).count() == 0
 
