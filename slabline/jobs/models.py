@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slabline.jobs.common import order_events
+from slabline.jobs.common import holidays, order_events
 from slabline.plans import models
 
 
@@ -22,3 +22,7 @@ def customer_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.daily_volume_forecast(order_events(spark, data_dir))
+
+
+def expected_ship_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.expected_ship_days(order_events(spark, data_dir), holidays(spark, data_dir))

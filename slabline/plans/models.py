@@ -1,32 +1,38 @@
-"""Learned views: lead-time and cancellation models, customer segments and
-a daily volume forecast.
+"""Learned views: lead times, cancellations and ship days of orders,
+customer segments and a daily volume forecast.
 
 Training runs on Spark MLlib (distributed gradient steps over the
 examples); examples are one row per order or customer, built with ordinary
 aggregations. Features are hashed, so no dictionary of customers or
-materials is gathered on the Spark driver. Each function returns a small
-evaluation or prediction table; splits are by a hash of the key, so they
-are stable across runs.
+materials is gathered on the Spark driver, and are written once, as training
+and scoring both read them. Each function returns an evaluation or prediction
+table; splits are by a hash of the key, so they are stable across runs.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import FeatureHasher, HashingTF, StandardScaler, VectorAssembler
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slabline.config import DEFAULT, ReportConfig
-from slabline.functions.dates import parse_iso_day, received_day
+from slabline.functions.dates import business_lead_time, event_time, parse_iso_day, received_day
 from slabline.functions.text import event_day, material_key
 from slabline.operators.lines import LEAD_LINES, REGION_LINES, aliased_type, is_sample, report_lines
+from slabline.plans.orders import is_numbered, open_order_backlog, status_key
+from slabline.plans.planning import company_holidays
 from slabline.plans.trends import daily_sqft
+from slabline.sources.tables import written_once
 
 HASH_FEATURES = 1 << 14
 SEED = 17
@@ -78,7 +84,8 @@ def lead_time_model(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame
     region, type, material and month of receipt; report error on the
     training and held-out orders beside always predicting the training
     mean."""
-    examples = lead_time_examples(events, cfg).withColumn("test", held_out(F.col("orderNumber")))
+    examples = written_once(
+        lead_time_examples(events, cfg).withColumn("test", held_out(F.col("orderNumber"))), "lead-time-examples")
     train = examples.where(~F.col("test"))
     pipeline = Pipeline(
         stages=[
@@ -101,58 +108,36 @@ def lead_time_model(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame
 
 def cancellation_examples(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """One example per numbered, non-sample order with an Accepted row:
-    label 1 when any of its rows is Cancelled; customer, region, aliased
-    type and its set of materials."""
-    rows = events.where(
-        F.col("orderNumber").isNotNull() & (F.col("orderNumber") != 0) & ~is_sample(cfg)
-    ).select(
+    label 1 when it is logged as Cancelled at or after its first acceptance;
+    customer, region, aliased type and its set of materials."""
+    rows = events.where(is_numbered() & ~is_sample(cfg)).select(
         "orderNumber",
         "customerCode",
         "regionName",
         aliased_type(cfg).alias("type"),
         material_key("material").alias("material"),
         F.col("orderStatus"),
+        event_time("eventDate").alias("t"),
     )
     orders = rows.groupBy("orderNumber").agg(
-        F.max((F.col("orderStatus") == "Accepted").cast("int")).alias("accepted"),
-        F.max((F.col("orderStatus") == "Cancelled").cast("int")).cast("double").alias("label"),
+        F.min(F.when(F.col("orderStatus") == "Accepted", F.col("t"))).alias("accepted"),
+        F.max(F.when(F.col("orderStatus") == "Cancelled", F.col("t"))).alias("cancelled"),
         F.coalesce(F.min("customerCode"), F.lit("")).alias("customer"),
         F.coalesce(F.min("regionName"), F.lit("")).alias("region"),
         F.coalesce(F.min("type"), F.lit("")).alias("type"),
         F.collect_set("material").alias("materials"),
     )
-    return orders.where(F.col("accepted") == 1).drop("accepted")
-
-
-AUC_BINS = 1000
-
-
-def _area_under_roc(scored: DataFrame) -> tuple[int, int, float | None]:
-    """Rows, positives and the area under the ROC curve from a histogram of
-    predicted probabilities in ``AUC_BINS`` bins (scores in one bin count
-    as ties). The histogram has at most ``AUC_BINS`` rows whatever the
-    input size."""
-    p = vector_to_array(F.col("probability"))[1]
-    binned = scored.select(
-        F.least(F.floor(p * AUC_BINS), F.lit(AUC_BINS - 1)).cast("int").alias("bin"), F.col("label")
-    )
-    hist = binned.groupBy("bin").agg(
-        F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg")
-    )
-    below = F.sum("neg").over(Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1))
-    terms = hist.select(
-        "pos", "neg", (F.col("pos") * (F.coalesce(below, F.lit(0.0)) + 0.5 * F.col("neg"))).alias("wins")
-    )
-    total = terms.agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.sum("wins").alias("wins")).first()
-    pos, neg = int(total["pos"] or 0), int(total["neg"] or 0)
-    auc = total["wins"] / (pos * neg) if pos and neg else None
-    return pos + neg, pos, auc
+    later = F.coalesce(F.col("cancelled") >= F.col("accepted"), F.lit(False))
+    return orders.where(F.col("accepted").isNotNull()).withColumn("label", later.cast("double")).drop(
+        "accepted", "cancelled")
 
 
 def cancellation_model(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Logistic model of the chance an accepted order is cancelled; area
-    under the ROC curve on training and held-out orders (0.5 is chance)."""
-    examples = cancellation_examples(events, cfg).withColumn("test", held_out(F.col("orderNumber")))
+    """Each accepted order's chance of being cancelled, by a logistic model
+    fitted on four fifths of them: orderNumber, split (train or test),
+    cancelled (whether it was) and probability."""
+    examples = written_once(
+        cancellation_examples(events, cfg).withColumn("test", held_out(F.col("orderNumber"))), "cancellation-examples")
     pipeline = Pipeline(
         stages=[
             FeatureHasher(
@@ -166,58 +151,147 @@ def cancellation_model(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFr
             LogisticRegression(regParam=0.1, maxIter=50),
         ]
     )
-    train = examples.where(~F.col("test"))
-    model = pipeline.fit(train)
-    scored = model.transform(examples)
-    spark = events.sparkSession
-    out = []
-    for split, part in (("train", scored.where(~F.col("test"))), ("test", scored.where(F.col("test")))):
-        rows, cancelled, auc = _area_under_roc(part)
-        out.append((split, rows, cancelled, auc))
-    return spark.createDataFrame(out, "split string, rows long, cancelled long, auc double")
+    model = pipeline.fit(examples.where(~F.col("test")))
+    return model.transform(examples).select(
+        "orderNumber",
+        F.when(F.col("test"), "test").otherwise("train").alias("split"),
+        (F.col("label") == 1).alias("cancelled"),
+        vector_to_array("probability")[1].alias("probability"),
+    )
+
+
+def area_under_roc(predictions: DataFrame) -> float:
+    """How well the probabilities of ``cancellation_model`` rank its orders:
+    1 is perfect, 0.5 is chance."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", numBins=1000)
+    return evaluator.evaluate(predictions.select("probability", F.col("cancelled").cast("double").alias("label")))
+
+
+MATERIAL_BUCKETS = 256
+TYPE_BUCKETS = 64
 
 
 def customer_features(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Per customer: material mix and order-type mix of its accepted square
-    feet (hashed shares) and its mean monthly accepted square feet."""
+    """Per customer: the shares of materials and order types in its accepted
+    lines, hashed into a fixed number of buckets, and its mean monthly
+    accepted square feet. Lines are counted per customer, month, material and
+    type first, so a large customer's never meet in one task."""
     lines = report_lines(
         events,
         REGION_LINES,
         cfg,
         {"customerCode": F.col("customerCode"), "material": material_key("material"), "type": aliased_type(cfg)},
     ).where((F.col("status") == "Accepted") & F.col("customerCode").isNotNull())
-    lines = lines.withColumn("month", F.substring("eventDay", 1, 7))
-    per_customer = lines.groupBy("customerCode").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("sqft").alias("sqft"),
-        F.count_distinct("month").alias("months"),
-        F.collect_list(F.coalesce("material", F.lit(""))).alias("materials"),
-        F.collect_list(F.coalesce("type", F.lit(""))).alias("types"),
-    )
-    return per_customer.withColumn(
-        "monthly_sqft", F.log1p(F.greatest(F.col("sqft"), F.lit(0)) / F.greatest(F.col("months"), F.lit(1)))
+    bucket = lambda c, n: F.pmod(F.xxhash64(c), F.lit(n)).cast("int")
+    cells = lines.groupBy(
+        "customerCode", F.substring("eventDay", 1, 7).alias("month"),
+        bucket("material", MATERIAL_BUCKETS).alias("material"),
+        (bucket("type", TYPE_BUCKETS) + MATERIAL_BUCKETS).alias("type"),
+    ).agg(F.count(F.lit(1)).alias("lines"), F.sum("sqft").alias("sqft"))
+    totals = cells.groupBy("customerCode").agg(
+        F.sum("lines").alias("lines"), F.sum("sqft").alias("sqft"), F.count_distinct("month").alias("months"))
+    buckets = cells.select("customerCode", F.explode(F.array("material", "type")).alias("bucket"), "lines").groupBy(
+        "customerCode", "bucket").agg(F.sum("lines").alias("n"))
+    counts = buckets.groupBy("customerCode").agg(F.map_from_entries(F.collect_list(F.struct("bucket", "n"))).alias("counts"))
+    places = F.sequence(F.lit(0), F.lit(MATERIAL_BUCKETS + TYPE_BUCKETS - 1))
+    share = lambda i: F.coalesce(F.try_element_at("counts", i), F.lit(0)) / F.col("lines")
+    return totals.join(counts, "customerCode").select(
+        "customerCode", "lines", "sqft", "months",
+        F.log1p(F.greatest(F.col("sqft"), F.lit(0)) / F.col("months")).alias("monthly_sqft"),
+        F.transform(places, share).alias("shares"),
     )
 
 
+#: What a tenfold monthly volume counts beside a full change of material,
+#: which moves two shares by 1.
+VOLUME_WEIGHT = 0.1
+
+
 def customer_mix_clusters(events: DataFrame, cfg: ReportConfig = DEFAULT, k: int = 4) -> DataFrame:
     """Customer segments: k-means over the shares of materials and order
-    types in a customer's accepted lines and its monthly volume."""
-    features = customer_features(events, cfg)
-    pipeline = Pipeline(
-        stages=[
-            HashingTF(inputCol="materials", outputCol="material_counts", numFeatures=256),
-            HashingTF(inputCol="types", outputCol="type_counts", numFeatures=64),
-            VectorAssembler(inputCols=["material_counts", "type_counts", "monthly_sqft"], outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True),
-            KMeans(k=k, seed=SEED, maxIter=30),
-        ]
-    )
-    model = pipeline.fit(features)
+    types in a customer's accepted lines and, with less weight, the logarithm
+    of its monthly volume."""
+    volume = F.col("monthly_sqft") * (VOLUME_WEIGHT / float(np.log(10)))
+    features = written_once(customer_features(events, cfg), "customer-features").withColumn(
+        "features", array_to_vector(F.concat("shares", F.array(volume))))
+    model = KMeans(k=k, seed=SEED, maxIter=30).fit(features)
     return model.transform(features).select(
         "customerCode", F.col("prediction").cast("int").alias("segment"), "lines", "sqft", "months", "monthly_sqft"
     )
 
 
+OPEN_STAGES = ("accepted", "on hold", "fabricated")
+
+
+def order_stages(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """One row per numbered, non-sample order and open stage it reached: the
+    stage's first day, the order's least region and type, and the first day
+    it was shipped and cancelled, if it was."""
+    day = parse_iso_day(event_day("eventDate"))
+    rows = events.where(is_numbered() & ~is_sample(cfg) & day.isNotNull()).select(
+        "orderNumber", F.coalesce("regionName", F.lit("")).alias("region"),
+        F.coalesce(aliased_type(cfg), F.lit("")).alias("type"), status_key().alias("stage"), day.alias("day"))
+    reached = rows.groupBy("orderNumber", "region", "type", "stage").agg(F.min("day").alias("day"))
+    order = Window.partitionBy("orderNumber")
+    first = lambda status: F.min(F.when(F.col("stage") == status, F.col("day"))).over(order)
+    return reached.select(
+        "orderNumber", "stage", "day", F.min("region").over(order).alias("region"), F.min("type").over(order).alias("type"),
+        first("shipped").alias("shipped"), first("cancelled").alias("cancelled"),
+    ).where(F.col("stage").isin(*OPEN_STAGES)).groupBy(
+        "orderNumber", "stage", "region", "type", "shipped", "cancelled").agg(F.min("day").alias("day"))
+
+
+def last_event_day(events: DataFrame) -> _dt.date:
+    return events.agg(F.max(parse_iso_day(event_day("eventDate")))).first()[0]
+
+
+#: Working days ahead for which a ship day can be named, about two years.
+SHIP_HORIZON = 500
+
+
+def expected_ship_days(
+    events: DataFrame, holidays: DataFrame, cfg: ReportConfig = DEFAULT,
+    today: _dt.date | None = None, settled_after: int = 60,
+) -> DataFrame:
+    """The day each open order is expected to ship, as seen on ``today`` (the
+    last event day by default).
+
+    A linear model learns the working days from entering a stage to shipping
+    from the stage, region, type and the orders open in the shop that day.
+    Stages entered in the last ``settled_after`` days are not learned from:
+    only the quick ones among them have shipped. An open order is judged by
+    the stage it entered last; one that is overdue is expected on the next
+    working day. At least one order must have shipped."""
+    today = today or last_event_day(events)
+    closed = company_holidays(holidays)
+    stages = written_once(order_stages(events, cfg).where(F.col("day") <= F.lit(today)), "order-stages")
+    load = open_order_backlog(events, cfg.with_options(calendar_end=today.isoformat())).select("day", "open_orders")
+    load = written_once(load, "shop-load")
+
+    waited = lambda end: business_lead_time(F.col("day"), end, closed) - 1
+    shipped = stages.where(F.col("shipped") >= F.col("day")).join(load, "day").withColumn(
+        "label", waited(F.col("shipped")).cast("double"))
+    settled = shipped.where(F.col("day") < F.lit(today - _dt.timedelta(days=settled_after)))
+    features = ["stage", "region", "type"]
+    model = Pipeline(stages=[
+        FeatureHasher(inputCols=[*features, "open_orders"], categoricalCols=features, outputCol="features", numFeatures=1 << 10),
+        LinearRegression(regParam=0.05, solver="normal"),
+    ]).fit(shipped if settled.isEmpty() else settled)
+
+    latest = Window.partitionBy("orderNumber").orderBy(
+        F.desc("day"), F.desc(F.array_position(F.array(*map(F.lit, OPEN_STAGES)), F.col("stage"))))
+    still_open = stages.where("shipped IS NULL AND cancelled IS NULL").withColumn("n", F.row_number().over(latest)).where("n = 1")
+    open_now = load.where(F.col("day") == F.lit(today)).select("open_orders")
+    scored = model.transform(still_open.withColumn("open_orders", F.lit(open_now.first()[0])))
+    ahead = (today + _dt.timedelta(days=i) for i in range(1, 2 * SHIP_HORIZON))
+    working = [d for d in ahead if d.weekday() < 5 and d not in closed][:SHIP_HORIZON]
+    left = F.round(F.col("prediction")).cast("int") - waited(F.lit(today)).cast("int")
+    return scored.select(
+        "orderNumber", "stage", F.col("day").alias("stage_day"), "region", "type",
+        F.element_at(F.lit(working), F.greatest(F.lit(1), F.least(left, F.lit(len(working))))).alias("expected_ship_day"),
+    )
+
+
 FORECAST_DAYS = 28
 
 
@@ -253,10 +327,10 @@ def daily_volume_forecast(
     events: DataFrame, cfg: ReportConfig = DEFAULT, horizon: int = FORECAST_DAYS, end: str | None = None
 ) -> DataFrame:
     """Forecast daily accepted square feet per region for ``horizon`` days
-    after ``end`` (the calendar's last day by default): a linear trend plus
+    after ``end`` (the last event day by default): a linear trend plus
     day-of-week levels fitted per region on the zero-filled daily series.
     Each region's series is calendar-sized, so one task fits it."""
-    end = end or cfg.calendar_end
+    end = end or last_event_day(events).isoformat()
     lines = report_lines(events, REGION_LINES, cfg, {"region": F.col("regionName")}).where(
         F.col("status") == "Accepted"
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from slabline.config import DEFAULT, ReportConfig
 from slabline.functions.dates import event_time, installed_day, parse_iso_day
-from slabline.functions.text import event_day
+from slabline.functions.text import event_day, fold_case
 from slabline.operators.calendar import calendar_grid
 from slabline.operators.lines import REGION_LINES, aliased_type, is_sample, report_lines
 from slabline.operators.series import running_total
@@ -81,11 +81,15 @@ def _backlog(events: DataFrame, cfg: ReportConfig, by_region: bool) -> DataFrame
     rows = events.where(is_numbered() & ~is_sample(cfg) & day.isNotNull()).select(
         "orderNumber", day.alias("day"), st.alias("st"), "regionName"
     )
-    per_order = rows.groupBy("orderNumber").agg(
+    # Days are reduced per region text first, so only an order's few texts
+    # are compared.
+    per_text = rows.groupBy("orderNumber", *(["regionName"] if by_region else [])).agg(
         F.min(F.when(F.col("st") == "accepted", F.col("day"))).alias("accepted_day"),
         F.min(F.when(F.col("st").isin("shipped", "cancelled"), F.col("day"))).alias("closed_day"),
-        F.min("regionName").alias("region"),
-    ).where(F.col("accepted_day").isNotNull())
+    )
+    per_order = (per_text.groupBy("orderNumber").agg(
+        F.min("accepted_day").alias("accepted_day"), F.min("closed_day").alias("closed_day"), F.min("regionName").alias("region"),
+    ) if by_region else per_text.withColumn("region", F.lit(None).cast("string"))).where(F.col("accepted_day").isNotNull())
     if by_region:
         per_order = per_order.where(F.col("region").isin(*cfg.regions))
     opens = F.col("closed_day").isNull() | (F.col("closed_day") > F.col("accepted_day"))
@@ -301,17 +305,14 @@ def rework_rate_by_material(events: DataFrame, cfg: ReportConfig = DEFAULT) -> D
     that material, how many of them log a Rework or Remake line (type in
     any case, untrimmed), and the share. An order with several materials
     counts under each."""
-    from slabline.functions.text import fold_case
-
     rows = events.where(is_numbered() & ~is_sample(cfg) & F.col("material").isNotNull() & (F.col("material") != "")).select(
         "orderNumber",
         fold_case("material").alias("material"),
         F.lower(F.col("orderType")).isin("rework", "remake").alias("rework"),
     )
-    per_pair = rows.select("orderNumber", "material").distinct()
-    per_order = rows.groupBy("orderNumber").agg(F.max(F.coalesce("rework", F.lit(False))).alias("rework"))
-    joined = per_pair.join(per_order, "orderNumber")
-    out = joined.groupBy("material").agg(
+    per_pair = rows.groupBy("orderNumber", "material").agg(F.max(F.coalesce("rework", F.lit(False))).alias("rework"))
+    in_order = F.max("rework").over(Window.partitionBy("orderNumber"))
+    out = per_pair.select("material", in_order.alias("rework")).groupBy("material").agg(
         F.count(F.lit(1)).alias("orders"), F.sum(F.col("rework").cast("long")).alias("reworked")
     )
     return out.select("material", "orders", "reworked", (F.col("reworked") / F.col("orders")).alias("rate"))

@@ -43,21 +43,20 @@ def latest_session_per_address(lines: DataFrame) -> DataFrame:
         & F.col("session_id").isNotNull()
         & F.col("session_create_date").isNotNull()
     )
-    latest = F.struct(
-        F.col("session_create_date").alias("created"),
-        F.col("ech_row_num").isNotNull().alias("has_row"),
-        F.col("ech_row_num").alias("row"),
-        F.col("session_id").alias("session_id"),
-        F.col("builder_id").alias("builder_id"),
-    )
-    per_address = sessions.groupBy("address_id").agg(
-        F.max(latest).alias("latest"), F.count_distinct("session_id").alias("sessions")
+    # Creation day and row number (missing ones first) as one number, whose
+    # greatest is found per session before sessions are compared.
+    row = F.coalesce(F.col("ech_row_num").cast("long") + (1 << 31) + 1, F.lit(0))
+    order = F.unix_date("session_create_date").cast("long") * (1 << 33) + row
+    per_session = sessions.groupBy("address_id", "session_id", "builder_id").agg(F.max(order).alias("order"))
+    per_address = per_session.groupBy("address_id").agg(
+        F.max(F.struct("order", "session_id", "builder_id")).alias("latest"),
+        F.count_distinct("session_id").alias("sessions"),
     )
     return per_address.select(
         "address_id",
         F.col("latest.session_id").alias("session_id"),
         F.col("latest.builder_id").alias("builder_id"),
-        F.col("latest.created").alias("session_create_date"),
+        F.date_from_unix_date(F.shiftright("latest.order", 33).cast("int")).alias("session_create_date"),
         "sessions",
     )
 

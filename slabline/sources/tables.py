@@ -8,11 +8,14 @@ delivers it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabline.schema import EVENT_COLUMNS, EVENT_FIELDS
 from slabline.sources.delimited import parse_event_lines
+from slabline.sources.folders import shared_path
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,6 +27,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared storage and read back,
+    for rows that several jobs read."""
+    path = shared_path(df.sparkSession, "intermediate", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """A whole catalog table."""
     return spark.table(name)

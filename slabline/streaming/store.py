@@ -3,17 +3,15 @@
 The store keeps three tables under its folder:
 
 * ``totals/``  square feet per source, day, status, type and order,
-  partitioned by event month. A merge reads only the months its lines
-  touch (partition pruning), drops the rows of the sources it brings, adds
-  their new rows and replaces just those month partitions; merging the
-  same source again therefore changes nothing. Months keep the partition
-  count small (a delivery touches one to three of them) where days would
-  mean hundreds of partition files per merge.
-* ``cells/``   the report's cells, partitioned by month, recomputed for the
-  touched months from the same rows.
+  partitioned by event day. A merge reads only the days its lines touch
+  (partition pruning), drops the rows of the sources it brings, adds their
+  new rows and replaces just those day partitions; merging the same source
+  again therefore changes nothing.
+* ``cells/``   the report's cells, partitioned by event day, recomputed for
+  the touched days from the same rows.
 * ``merged/``  the sources merged so far, for skipping them next time.
 
-A merge's new month partitions are first written to a staging table of its
+A merge's new day partitions are first written to a staging table of its
 own (so the overwrite never reads the folder it replaces), then moved into
 place by a dynamic partition overwrite. Each step is idempotent, so a merge
 stopped at any point and run again ends in the same state, and every
@@ -30,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slabline.config import DEFAULT, ReportConfig
+from slabline.functions.dates import parse_iso_day
 from slabline.operators.aggregation import count_orders
 from slabline.operators.calendar import calendar_grid, densify, in_calendar_text
 from slabline.operators.lines import TYPE_LINES, report_lines
@@ -45,7 +44,6 @@ TOTALS_SCHEMA = T.StructType(
         T.StructField("orderNumber", T.IntegerType()),
         T.StructField("Sqrft", T.LongType()),
         T.StructField("eventDay", T.StringType()),
-        T.StructField("month", T.StringType()),
     ]
 )
 CELLS_SCHEMA = T.StructType(
@@ -56,7 +54,6 @@ CELLS_SCHEMA = T.StructType(
         T.StructField("orders", T.LongType()),
         T.StructField("sqFt", T.LongType()),
         T.StructField("eventDay", T.StringType()),
-        T.StructField("month", T.StringType()),
     ]
 )
 MERGED_SCHEMA = T.StructType(
@@ -106,45 +103,45 @@ class TypeReportStore:
             in_calendar_text(F.col("eventDay"), cfg.calendar_start, cfg.calendar_end)
             & F.col("status").isin(*cfg.statuses)
             & F.col("dimension").isin(*cfg.order_types)
+            & parse_iso_day("eventDay").isNotNull()
         )
         partial = (
             lines.groupBy("source", "eventDay", "status", "dimension", "orderNumber")
             .agg(F.sum("sqft").alias("Sqrft"))
-            .withColumn("month", F.substring("eventDay", 1, 7))
             .select(*[f.name for f in TOTALS_SCHEMA.fields])
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         incoming = rows.select(F.col(source).alias("source")).distinct()
         staging = f"{self.root}/_merging/{uuid.uuid4().hex}"
         try:
-            # Touched months: bounded by the calendar, so broadcast.
-            touched = F.broadcast(partial.select("month").distinct())
+            # Touched days: real days of the calendar, so few enough to broadcast.
+            touched = F.broadcast(partial.select("eventDay").distinct())
             kept = (
                 self.totals()
-                .join(touched, "month", "left_semi")
-                .join(F.broadcast(incoming), "source", "left_anti")
+                .join(touched, "eventDay", "left_semi")
+                .join(incoming, "source", "left_anti")
                 .select(*[f.name for f in TOTALS_SCHEMA.fields])
             )
             kept.unionByName(partial).write.mode("overwrite").parquet(staging)
             new_rows = self.spark.read.schema(TOTALS_SCHEMA).parquet(staging)
-            self._replace_months(new_rows, self.totals_path)
-            self._replace_months(self._cells_of(new_rows), self.cells_path)
+            self._replace_days(new_rows, self.totals_path)
+            self._replace_days(self._cells_of(new_rows), self.cells_path)
         finally:
             partial.unpersist()
             files.delete(self.spark, staging)
         incoming.withColumn("merged_at", F.current_timestamp()).write.mode("append").parquet(self.merged_path)
 
     @staticmethod
-    def _replace_months(df: DataFrame, path: str) -> None:
-        """Overwrite the month partitions present in ``df``, keep the rest.
+    def _replace_days(df: DataFrame, path: str) -> None:
+        """Overwrite the day partitions present in ``df``, keep the rest.
 
-        The rebalance hint gathers each month's rows into few files; with
-        adaptive execution a month too large for one task is still split."""
+        The rebalance hint gathers each day's rows into few files; with
+        adaptive execution a day too large for one task is still split."""
         (
-            df.hint("rebalance", "month")
+            df.hint("rebalance", "eventDay")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
+            .partitionBy("eventDay")
             .parquet(path)
         )
 
@@ -158,9 +155,7 @@ class TypeReportStore:
             zero_is_order=False,
             separate_zero=self.cfg.unnumbered == "separate",
         )
-        return cells.withColumn("month", F.substring("eventDay", 1, 7)).select(
-            *[f.name for f in CELLS_SCHEMA.fields]
-        )
+        return cells.select(*[f.name for f in CELLS_SCHEMA.fields])
 
     def report(self) -> DataFrame:
         """The stored report: every grid cell, zero-filled."""

@@ -2,6 +2,7 @@
 restarting changes nothing, and the end state equals the batch report."""
 
 import datetime as dt
+import pathlib
 
 from pyspark.sql import functions as F
 
@@ -49,6 +50,17 @@ def test_store_merge_is_idempotent(spark, scratch):
     assert report_rows(store.report()) == first == expected_report(spark, FILES)
 
 
+def test_merge_leaves_other_days_untouched(spark, scratch):
+    store = TypeReportStore(spark, f"{scratch}/store")
+    rows = parsed_event_lines(staged(spark, FILES))
+    store.merge(rows)
+    files = lambda: {p for p in pathlib.Path(scratch, "store").glob("*/eventDay=*/*.parquet")}
+    before = files()
+    store.merge(rows.where((F.col("file_name") == "d3.txt") & F.col("eventDate").startswith("2018-01-20")))
+    days = {p.parent.name for p in before ^ files()}
+    assert days == {"eventDay=2018-01-20"} and len({p.parent.name for p in before}) > 1
+
+
 def test_upsert_in_steps_equals_batch(spark, scratch):
     base = events_from_text(spark, GOLDEN_LINES[0])
     all_lines = staged(spark, FILES)

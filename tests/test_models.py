@@ -50,9 +50,9 @@ def test_lead_time_model_beats_mean(orders):
 
 
 def test_cancellation_model_beats_chance(orders):
-    rows = {r["split"]: r for r in models.cancellation_model(orders).collect()}
-    assert rows["test"]["auc"] > 0.75
-    assert rows["train"]["rows"] + rows["test"]["rows"] == 1200
+    predictions = models.cancellation_model(orders).cache()
+    assert predictions.count() == 1200
+    assert models.area_under_roc(predictions.where("split = 'test'")) > 0.75
 
 
 def test_segments_follow_material_mix(orders):
@@ -70,7 +70,8 @@ def test_forecast_extends_each_region(spark, orders):
     rows = out.collect()
     assert len(rows) == 14 * 4
     days = sorted({r["eventDay"] for r in rows})
-    assert days[0] == "2018-01-21" and days[-1] == "2018-02-03"
+    last = dt.date.fromisoformat(orders.agg(F.max("eventDate")).first()[0][:10])
+    assert days == [(last + dt.timedelta(days=i)).isoformat() for i in range(1, 15)]
     assert all(r["forecast_sqft"] >= 0 for r in rows)
 
 
@@ -91,19 +92,43 @@ def test_forecast_recovers_weekly_pattern(spark):
         assert abs(value - (0 if weekend else 70)) < 1e-6
 
 
-def test_area_under_roc_matches_pairwise_count(spark):
-    from pyspark.ml.linalg import Vectors
-
-    from slabline.plans.models import _area_under_roc
-
-    # Made-up scores, one per bin, so the histogram is exact.
-    rng = random.Random(5)
-    scores = rng.sample(range(1000), 300)
-    rows = [(Vectors.dense([1 - s / 1000 - 0.0005, s / 1000 + 0.0005]), float(rng.random() < s / 1000)) for s in scores]
-    df = spark.createDataFrame(rows, ["probability", "label"])
-    n, pos, auc = _area_under_roc(df)
-    positives = [s for s, (_, y) in zip(scores, rows) if y == 1.0]
-    negatives = [s for s, (_, y) in zip(scores, rows) if y == 0.0]
-    wins = sum(1 for a in positives for b in negatives if a > b)
-    assert (n, pos) == (300, len(positives))
-    assert abs(auc - wins / (len(positives) * len(negatives))) < 1e-12
+def event(order, day, status, region="Austin", customer="C1", material="Granite"):
+    """A made-up event row."""
+    return (f"{day} 09:00:00", "Made Up Co", customer, order, "25", material, "M", "d", "3cm", status, "Production",
+            "2017-12-01", f"{day} 07:00:00", day, region)
+
+
+def test_only_later_cancellations_count(spark):
+    day = dt.date(2017, 3, 1)
+    rows = [event(1, day, "Accepted"), event(1, day + dt.timedelta(1), "Cancelled"),
+            event(2, day, "Accepted"), event(2, day - dt.timedelta(1), "Cancelled"),
+            event(3, day, "Accepted"), event(4, day, "Cancelled")]
+    labels = models.cancellation_examples(events_from_rows(spark, rows)).select("orderNumber", "label").collect()
+    assert sorted(map(tuple, labels)) == [(1, 1.0), (2, 0.0), (3, 0.0)]
+
+
+def test_segments_ignore_how_much_a_customer_buys(spark):
+    day, rows = dt.date(2017, 3, 1), []
+    for c in range(12):  # made-up customers of 2 or 200 lines, of one material each
+        material = "Granite" if c % 2 else "Marble"
+        rows += [event(1000 * c + i + 1, day, "Accepted", customer=f"C{c}", material=material) for i in range(200 if c < 4 else 2)]
+    segments = {r["customerCode"]: r["segment"] for r in models.customer_mix_clusters(events_from_rows(spark, rows), k=2).collect()}
+    assert len({s for c, s in segments.items() if int(c[1:]) % 2}) == 1
+    assert len(set(segments.values())) == 2
+
+
+def test_ship_days_follow_region_and_working_days(spark):
+    # Made-up orders that ship 3 (Austin) or 10 (Dallas) working days after acceptance.
+    start, rows = dt.date(2017, 1, 2), []
+    working = [d for d in (start + dt.timedelta(i) for i in range(260)) if d.weekday() < 5]
+    for i in range(150):
+        for region, wait, order in (("Austin", 3, i + 1), ("Dallas", 10, i + 1001)):
+            rows += [event(order, working[i], "Accepted", region), event(order, working[i + wait], "Shipped", region)]
+    today = working[160]
+    rows += [event(5001, today, "Accepted", "Austin"), event(5002, today, "Accepted", "Dallas"),
+             event(5003, working[100], "Accepted", "Austin"), event(5004, today, "Cancelled", "Austin")]
+    holidays = spark.createDataFrame([("COMPANY", working[161], "closed"), (None, None, None)], "calendar string, day date, reason string")
+    out = {r["orderNumber"]: r["expected_ship_day"] for r in models.expected_ship_days(events_from_rows(spark, rows), holidays).collect()}
+    assert set(out) == {5001, 5002, 5003}
+    assert abs(working.index(out[5001]) - 164) <= 1 and abs(working.index(out[5002]) - 171) <= 1
+    assert out[5003] == working[162]  # overdue: the next working day
