@@ -229,7 +229,7 @@ def order_stages(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     it was shipped and cancelled, if it was."""
     day = parse_iso_day(event_day("eventDate"))
     rows = events.where(is_numbered() & ~is_sample(cfg) & day.isNotNull()).select(
-        "orderNumber", F.coalesce("regionName", F.lit("")).alias("region"),
+        "orderNumber", F.trim(F.coalesce("regionName", F.lit(""))).alias("region"),
         F.coalesce(aliased_type(cfg), F.lit("")).alias("type"), status_key().alias("stage"), day.alias("day"))
     reached = rows.groupBy("orderNumber", "region", "type", "stage").agg(F.min("day").alias("day"))
     order = Window.partitionBy("orderNumber")
@@ -261,7 +261,8 @@ def expected_ship_days(
     Stages entered in the last ``settled_after`` days are not learned from:
     only the quick ones among them have shipped. An open order is judged by
     the stage it entered last; one that is overdue is expected on the next
-    working day. At least one order must have shipped."""
+    working day, and ``days_overdue`` tells for how many working days it has
+    been. At least one order must have shipped."""
     today = today or last_event_day(events)
     closed = company_holidays(holidays)
     stages = written_once(order_stages(events, cfg).where(F.col("day") <= F.lit(today)), "order-stages")
@@ -289,6 +290,7 @@ def expected_ship_days(
     return scored.select(
         "orderNumber", "stage", F.col("day").alias("stage_day"), "region", "type",
         F.element_at(F.lit(working), F.greatest(F.lit(1), F.least(left, F.lit(len(working))))).alias("expected_ship_day"),
+        F.greatest(F.lit(0), -left).alias("days_overdue"),
     )
 
 

@@ -11,9 +11,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from slabline.schema import EVENT_COLUMNS, EVENT_FIELDS
+from slabline.schema import EVENT_FIELDS
 from slabline.sources.delimited import parse_event_lines
 from slabline.sources.folders import shared_path
 
@@ -62,10 +61,6 @@ def refresh_table(spark: SparkSession, name: str) -> None:
     spark.catalog.refreshTable(name)
 
 
-def event_columns(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c) for c in EVENT_COLUMNS])
-
-
 EVENT_DDL = ", ".join(
     f"`{n}` {t.simpleString()}" for n, t in EVENT_FIELDS
 )

@@ -202,3 +202,11 @@ def test_feed_order_and_round_trip(events):
     pos_t = {t: i for i, t in enumerate(DEFAULT.order_types)}
     keys = [(r["eventDay"], pos_s[r["status"]], pos_t[r["type"]], r["orders"]) for r in feed]
     assert keys == sorted(keys)
+
+
+def test_fingerprint_tells_nulls_and_empty_texts_apart(spark):
+    from slabline.plans.quality import row_fingerprint
+
+    rows = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ("a", "a"), (None, None), ("", ""), ("aa", ""), (None, "a")]
+    marks = spark.createDataFrame(rows, "x string, y string").select(*row_fingerprint(["x", "y"]))
+    assert marks.distinct().count() == len(set(rows))
