@@ -1,12 +1,12 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-The model is a bigram model over word classes. The most frequent words are
-classes of their own; all others share a class with the words of the same
-ending. Bigram counts are rounded to powers of a base, and each bigram is
+The model is a bigram model over all words, backed by their frequencies.
+Bigram counts are rounded down to powers of a base, and each bigram is
 stored in a Bloom filter once per power up to its own, so that its count is
-read by probing power after power until one is missing. There are at most
-CLASSES squared bigrams however large the corpus is, which bounds the filter
-that is sent to the workers.
+read by probing power after power until one is missing. The filter is made
+of segments whose number grows with the texts that are learned from. They
+are sent to the workers in passes of bounded size; each pass scores the
+tokens whose bigrams belong to its segments.
 
 Word counts themselves are exact. Frequent words are looked up in a table of
 bounded size; the others are joined with the counts of the whole corpus.
@@ -15,6 +15,7 @@ bounded size; the others are joined with the counts of the whole corpus.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,36 +23,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slabline.llm.storage import stored
-from slabline.llm.words import LOWER, blocks, hashed_words, mix, text_buffer
-
-OWN_CLASSES = 4096
-ENDINGS = 1024
-CLASSES = OWN_CLASSES + ENDINGS
+from slabline.llm.words import blocks, hashed_words, mix, text_buffer
 
 #: Words whose counts are sent to the workers, 16 bytes each.
 FREQUENT_WORDS = 1 << 20
 
 BASE = 1.5
-HASHES = 4
-BITS_PER_ENTRY = 8
-SEGMENTS = 64
+HASHES = 6
+BITS_PER_ENTRY = 12
+
+#: Learned tokens for each segment of the filter.
+SEGMENT_TOKENS = 1 << 16
 
-#: Weight of the class frequencies against the bigram counts.
+#: Bytes of the filter sent to the workers in one pass over the documents.
+PASS_BYTES = 128 << 20
+
+#: Weight of the word frequencies against the bigram counts.
 PRIOR = 200.0
 
 UNSEEN = 0.1
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_WORD_COUNT = "word long, ending int, n long"
+
+#: Stands before the first word of a text and after its last.
+_END = np.uint64(0)
 
 
 def _tokens(data, starts):
-    """Words of consecutive texts, the first of each text, their endings."""
-    words, first, begins, ends = hashed_words(data, starts, lower=True)
-    if not len(words):
-        return words, first, np.zeros(0, np.int64)
-    last = LOWER[data[ends - 1]].astype(np.uint64)
-    other = np.where(ends - begins > 1, LOWER[data[np.maximum(ends - 2, 0)]], 0).astype(np.uint64)
-    return words, first, (mix(last * np.uint64(256) + other) % np.uint64(ENDINGS)).astype(np.int64)
+    """The tokens of consecutive texts, each text's words and its end, with
+    the text each belongs to and its bigram with the token before."""
+    words, first, _, _ = hashed_words(data, starts, lower=True)
+    texts = len(first) - 1
+    line = np.full(len(words) + texts + 1, _END)  # starts with an end
+    line[np.arange(len(words)) + np.repeat(np.arange(texts), np.diff(first)) + 1] = words
+    return line[1:], np.repeat(np.arange(texts), np.diff(first) + 1), mix(line[:-1] * _STEP + line[1:])
 
 
 def _sum_by_key(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -61,24 +65,20 @@ def _sum_by_key(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.nd
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, ending, n): how often each word occurs, by its hash."""
+    """(word, n): how often each word occurs, by its hash."""
 
     def count(batches):
         for b in batches:
             data, starts = text_buffer(b.column(0))
-            words, endings, counts = [], [], []
+            words, counts = [], []
             for i, j in blocks(starts, 1 << 22):
-                word, _, ending = _tokens(data, starts[i : j + 1])
-                word, at, n = np.unique(word, return_index=True, return_counts=True)
+                word, n = np.unique(hashed_words(data, starts[i : j + 1], lower=True)[0], return_counts=True)
                 words.append(word.view(np.int64))
-                endings.append(ending[at].astype(np.int32))
                 counts.append(n)
             if words:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (words, endings, counts)],
-                                                 names=["word", "ending", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (words, counts)], names=["word", "n"])
 
-    return texts.select("text").mapInArrow(count, _WORD_COUNT).groupBy("word").agg(
-        F.min("ending").alias("ending"), F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
@@ -94,95 +94,92 @@ def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(level >= least if least < math.inf else F.lit(False))
 
 
-class Classes:
-    """Classes of words: 0 is the end of a text."""
+def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """Stretches of an array as binary values."""
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [
+        None, pa.py_buffer((cuts * values.itemsize).astype(np.int32).tobytes()), pa.py_buffer(values.tobytes())])
 
-    def __init__(self, own_words: np.ndarray):
-        self.words = np.sort(own_words)
 
-    def of(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return OWN_CLASSES + endings
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, at + 1, OWN_CLASSES + endings)
+def _pair_counts(texts: DataFrame, segments: int) -> DataFrame:
+    """(segment, pairs, counts): bigrams and how often they occur, packed
+    by segment for each batch of texts."""
 
-    def pairs(self, data, starts):
-        """Each token's class and that of the token before, an end for the
-        first; every text has its end as last token."""
-        words, first, endings = _tokens(data, starts)
-        texts = len(first) - 1
-        own = np.zeros(len(words) + texts + 1, np.int64)  # starts with an end
-        at = np.arange(len(words)) + np.repeat(np.arange(texts), np.diff(first)) + 1
-        own[at] = self.of(words, endings)
-        return words, first, own[at], own[1:], own[:-1]
-
-
-def _pair_counts(texts: DataFrame, classes: Classes) -> DataFrame:
     def count(batches):
         for b in batches:
             data, starts = text_buffer(b.column(0))
             keys, counts = [], []
             for i, j in blocks(starts, 1 << 22):
-                _, _, _, now, before = classes.pairs(data, starts[i : j + 1])
-                key, n = np.unique(before * CLASSES + now, return_counts=True)
+                key, n = np.unique(_tokens(data, starts[i : j + 1])[2], return_counts=True)
                 keys.append(key)
                 counts.append(n)
             if keys:
                 key, n = _sum_by_key(keys, counts)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], names=["pair", "n"])
+                segment = (key % np.uint64(segments)).astype(np.int64)
+                order = np.argsort(segment, kind="stable")
+                segment, cuts = np.unique(segment[order], return_index=True)
+                cuts = np.append(cuts, len(order))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(segment), _packed(key[order], cuts), _packed(n[order].astype(np.int32), cuts)],
+                    names=["segment", "pairs", "counts"])
 
-    return texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(count, "segment long, pairs binary, counts binary")
 
 
-def _level(n):
-    """The power of BASE that a count is rounded to, from 1."""
-    return F.floor(F.log(n) / math.log(BASE) + 0.5).cast("int") + 1
+def _places(pairs: np.ndarray, level: np.ndarray | int, bits: np.ndarray | int):
+    """The bits that stand for each bigram at a level, one hash at a time."""
+    at = mix(pairs + np.asarray(level).astype(np.uint64) * _STEP)
+    step = mix(at) | np.uint64(1)
+    for _ in range(HASHES):
+        yield (at % np.asarray(bits).astype(np.uint64)).astype(np.int64)
+        at = at + step
+
+
+def _filled(table: pa.Table) -> pa.Table:
+    """One segment of the filter from its packed bigrams."""
+    unpack = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+    pair, n = _sum_by_key([unpack("pairs", np.uint64)], [unpack("counts", np.int32)])
+    level = np.floor(np.log(n) / math.log(BASE) + 1e-9).astype(np.int64) + 1
+    size = -(-int(level.sum()) * BITS_PER_ENTRY // 8)
+    bits = np.zeros(size * 8, bool)
+    for k in range(1, int(level.max()) + 1):
+        for at in _places(pair[level >= k], k, size * 8):
+            bits[at] = True
+    return pa.table({"segment": table.column("segment")[:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
 
 class CountFilter:
-    """Rounded bigram counts in a Bloom filter of independent segments."""
-
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits  # segments x bytes
-
-    @staticmethod
-    def positions(pairs: np.ndarray, level: np.ndarray, bits: int) -> np.ndarray:
-        seed = mix(pairs.astype(np.uint64) * _STEP + level.astype(np.uint64))
-        return np.stack([(mix(seed + np.uint64(i)) % np.uint64(bits)).astype(np.int64) for i in range(HASHES)])
-
-    @classmethod
-    def build(cls, counts: DataFrame) -> CountFilter:
-        """Fill the segments in parallel from (pair, n)."""
-        levels = counts.select("pair", _level(F.col("n")).alias("level"), F.pmod("pair", F.lit(SEGMENTS)).cast("int").alias("segment"))
-        fullest = levels.groupBy("segment").agg(F.sum("level").alias("n")).agg(F.max("n")).first()[0] or 1
-        size = -(-fullest * BITS_PER_ENTRY // 8)
-
-        def fill(table: pa.Table) -> pa.Table:
-            pair, level = table.column("pair").to_numpy(), table.column("level").to_numpy()
-            bits = np.zeros(size * 8, bool)
-            for k in range(1, int(level.max()) + 1):
-                bits[cls.positions(pair[level >= k], np.full((level >= k).sum(), k), size * 8)] = True
-            return pa.table({"segment": table.column("segment")[:1], "bits": pa.array([np.packbits(bits).tobytes()])})
-
-        rows = levels.groupBy("segment").applyInArrow(fill, "segment int, bits binary").collect()
-        out = np.zeros((SEGMENTS, size), np.uint8)
-        for row in rows:
-            out[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-        return cls(out)
-
-    def counts(self, pairs: np.ndarray) -> np.ndarray:
-        """The rounded count of each pair; 0 if it was never stored."""
+    """Rounded bigram counts in those segments of a Bloom filter that
+    belong to one of several passes."""
+
+    def __init__(self, rows: pa.Table, segments: int, passes: int, number: int):
+        self.segments, self.passes, self.number = segments, passes, number
+        rows = rows.sort_by("segment")
+        self.bits, starts = text_buffer(rows.column("bits"))
+        size = np.zeros(-(-segments // passes), np.int64)
+        size[rows.column("segment").to_numpy() // passes] = np.diff(starts)
+        self.start = np.concatenate([[0], np.cumsum(size)])
+
+    def holds(self, pairs: np.ndarray) -> np.ndarray:
+        """Whether each bigram belongs to this pass."""
+        return pairs % np.uint64(self.segments) % np.uint64(self.passes) == self.number
+
+    def levels(self, pairs: np.ndarray) -> np.ndarray:
+        """The level of each bigram of this pass; 0 if it was never stored."""
+        slot = (pairs % np.uint64(self.segments)).astype(np.int64) // self.passes
+        start, size = self.start[slot], self.start[slot + 1] - self.start[slot]
         level = np.zeros(len(pairs), np.int64)
-        left = np.arange(len(pairs))
+        left = np.flatnonzero(size)
         while len(left):
-            at = self.positions(pairs[left], level[left] + 1, self.bits.shape[1] * 8)
-            byte = self.bits[pairs[left] % SEGMENTS, at >> 3]
-            left = left[((byte >> (7 - (at & 7)).astype(np.uint8)) & 1).all(axis=0)]
+            there = np.ones(len(left), bool)
+            for at in _places(pairs[left], level[left] + 1, size[left] * 8):
+                there &= (self.bits[start[left] + (at >> 3)] >> (7 - (at & 7)).astype(np.uint8)) & 1 > 0
+            left = left[there]
             level[left] += 1
-        return np.where(level > 0, BASE ** (level - 1.0), 0)
+        return level
 
 
-def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str = "text",
+                pass_bytes: int = PASS_BYTES) -> DataFrame:
     """Score every document by a model of those for which the condition
     ``training`` on docs holds.
 
@@ -196,78 +193,79 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
                         F.coalesce(training, F.lit(False)).alias("training"))
     learned = texts.where("training")
     counts = stored(word_counts(learned), "word-counts")
-    own = _most_frequent(counts, OWN_CLASSES - 1).toArrow()
-    classes = Classes(own.column("word").to_numpy().view(np.uint64))
     frequent = _most_frequent(counts, FREQUENT_WORDS).select("word", "n").orderBy("word").toArrow()
-    head, head_count = frequent.column("word").to_numpy(), frequent.column("n").to_numpy()
-
     ends = learned.count()
     totals = counts.agg(F.count("*").alias("v"), F.sum("n").alias("n")).first()
     tokens, known = (totals["n"] or 0) + ends, totals["v"] + (ends > 0)
-    base_log = math.log10(tokens + UNSEEN * (known + 1))
-
-    # per class: its tokens, and what log10(count + 0.1) is compared with
-    mass, spread = np.zeros(CLASSES), np.zeros(CLASSES)
-    own_words = own.column("word").to_numpy().view(np.uint64)
-    mass[classes.of(own_words, np.zeros(len(own_words), np.int64))] = own.column("n").to_numpy()
-    mass[0] = ends
-    level = counts.join(F.broadcast(docs.sparkSession.createDataFrame(own.select(["word"]))), "word", "left_anti")
-    for row in level.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
-        mass[OWN_CLASSES + row["ending"]], spread[OWN_CLASSES + row["ending"]] = row["n"], row["v"]
-    class_log = np.log10(mass + UNSEEN * (spread + 1))
-    prior = (mass + UNSEEN) / (mass + UNSEEN).sum()
-
-    pairs = stored(_pair_counts(learned, classes), "pairs")
-    filter_ = CountFilter.build(pairs)
-    context = np.zeros(CLASSES)
-    rounded = F.pow(F.lit(BASE), _level(F.col("n")) - 1)
-    for row in pairs.groupBy(F.floor(F.col("pair") / CLASSES).alias("before")).agg(F.sum(rounded).alias("n")).collect():
-        context[row["before"]] = row["n"]
+
+    segments = tokens // SEGMENT_TOKENS + 1
+    filled = stored(_pair_counts(learned, segments).groupBy("segment").applyInArrow(
+        _filled, "segment long, bits binary"), "segments")
+    size = filled.agg(F.sum(F.length("bits"))).first()[0] or 0
+    passes = max(-(-size // pass_bytes), 1)
+    parts = []
+    for k in range(passes):
+        rows = filled.where(F.col("segment") % passes == k).toArrow()
+        parts.append(_scored(texts, CountFilter(rows, segments, passes, k), frequent, counts, ends, tokens, known))
+    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
+    return reduce(DataFrame.union, parts).groupBy("doc_id").agg(F.max("training").alias("training"), *sums).select(
+        "doc_id", "training", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def _scored(texts: DataFrame, filter_: CountFilter, frequent: pa.Table, counts: DataFrame,
+            ends: int, tokens: int, known: int) -> DataFrame:
+    """What the tokens of one pass add to each text's numbers, in one or
+    more rows a text."""
+    mass = tokens + UNSEEN * (known + 1)
+    head, head_count = frequent.column("word").to_numpy(), frequent.column("n").to_numpy()
+
+    def terms(n, level, log10, least, power):
+        """A token's part of both scores. It stands once after a token and
+        once before one, so its own count is also that of a context. A
+        bigram is no more frequent than its word."""
+        return log10((n + UNSEEN) / mass), log10(least(power(level), n) + (n + UNSEEN) * (PRIOR / mass)) - log10(n + PRIOR)
 
     def score(batches):
         for b in batches:
             data, starts = text_buffer(b.column(1))
-            out = {k: [] for k in ("n_tokens", "n_known", "base", "score", "rare", "ends")}
+            out = {k: [] for k in ("n_tokens", "n_known", "base", "score", "unsure", "word", "level")}
             for i, j in blocks(starts):
-                words, first, own_class, now, before = classes.pairs(data, starts[i : j + 1])
-                texts_here = j - i
-                owner = np.repeat(np.arange(texts_here), np.diff(first))
-                pair, where = np.unique(before * CLASSES + now, return_inverse=True)
-                b4, c = np.divmod(pair, CLASSES)
-                chance = np.log10((filter_.counts(pair) + PRIOR * prior[c]) / (context[b4] + PRIOR))
-                token_owner = np.repeat(np.arange(texts_here), np.diff(first) + 1)
-                total = np.bincount(token_owner, chance[where], texts_here)
-
-                word, where = np.unique(words.view(np.int64), return_inverse=True)
+                token, owner, pair = _tokens(data, starts[i : j + 1])
+                if filter_.passes > 1:
+                    here = filter_.holds(pair)
+                    token, owner, pair = token[here], owner[here], pair[here]
+                pair, where = np.unique(pair, return_inverse=True)
+                level = filter_.levels(pair)[where]
+                word, where = np.unique(token.view(np.int64), return_inverse=True)
                 at = np.minimum(np.searchsorted(head, word), max(len(head) - 1, 0))
                 there = head[at] == word if len(head) else np.zeros(len(word), bool)
-                log_count = np.where(there, np.log10((head_count[at] if len(head) else 0) + UNSEEN), 0)[where]
-                there = there[where]
-                shared = own_class >= OWN_CLASSES
-                total += np.bincount(owner, np.where(shared, log_count - class_log[own_class], 0), texts_here)
-                base = np.bincount(owner, log_count, texts_here) + math.log10(ends + UNSEEN)
-                n = np.diff(first) + 1
-                out["n_tokens"].append(n)
-                out["n_known"].append(np.bincount(owner, there, texts_here).astype(np.int64) + (ends > 0))
-                out["base"].append(base - n * base_log)
-                out["score"].append(total)
-                out["rare"].append(words.view(np.int64)[~there])
-                out["ends"].append(np.bincount(owner, ~there, texts_here).astype(np.int64))
+                n = np.where(there, head_count[at] if len(head) else 0, 0)
+                n[word == _END], there[word == _END] = ends, True
+                n, there = n[where], there[where]
+                base, both = terms(n, level, np.log10, np.minimum, lambda x: np.where(x > 0, BASE ** (x - 1.0), 0))
+                total = lambda x: np.bincount(owner, np.where(there, x, 0), j - i).astype(float)
+                out["n_tokens"].append(np.bincount(owner, minlength=j - i))
+                out["n_known"].append(total(n > 0).astype(np.int64))
+                out["base"].append(total(base))
+                out["score"].append(total(both))
+                out["unsure"].append(np.bincount(owner[~there], minlength=j - i))
+                out["word"].append(token.view(np.int64)[~there])
+                out["level"].append(level[~there].astype(np.int32))
             if b.num_rows:
                 got = {k: np.concatenate(v) for k, v in out.items()}
-                rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(got["ends"])]).astype(np.int32)), pa.array(got["rare"]))
+                rare = pa.ListArray.from_arrays(
+                    pa.array(np.concatenate([[0], np.cumsum(got["unsure"])]).astype(np.int32)),
+                    pa.StructArray.from_arrays([pa.array(got["word"]), pa.array(got["level"])], ["word", "level"]))
                 yield pa.RecordBatch.from_arrays(
                     [b.column(0), b.column(2), *[pa.array(got[k]) for k in ("n_tokens", "n_known", "base", "score")], rare],
-                    names=["doc_id", "training", "n_tokens", "n_known", "base", "score", "rare"])
+                    names=["doc_id", "training", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     scored = stored(texts.select("doc_id", "text", "training").mapInArrow(
-        score, "doc_id long, training boolean, n_tokens long, n_known long, base double, score double, rare array<long>"), "scores")
+        score, "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double, "
+               "rare array<struct<word:long,level:int>>"), "scores")
     # words outside the frequent ones are spread evenly: none is common
-    rare = scored.select("doc_id", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
-    added = rare.groupBy("doc_id").agg(
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + UNSEEN)).alias("log_count"), F.count("n").alias("found"))
-    more = lambda c: F.coalesce(c, F.lit(0))
-    return scored.join(added, "doc_id", "left").select(
-        "doc_id", "training", "n_tokens", (F.col("n_known") + more("found")).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + more("log_count")).alias("base_score"),
-        (F.col("score") + more("log_count")).alias("score"))
+    rare = scored.select("doc_id", F.explode("rare").alias("rare")).select("doc_id", "rare.*").join(counts, "word", "left")
+    base, both = terms(F.coalesce("n", F.lit(0)), F.col("level"), F.log10, F.least,
+                       lambda x: F.when(x > 0, F.pow(F.lit(BASE), x - 1)).otherwise(0.0))
+    return scored.drop("rare").union(rare.select(
+        "doc_id", F.lit(None).cast("boolean"), F.lit(0), F.col("n").isNotNull().cast("int"), base, both))

@@ -156,6 +156,20 @@ def test_base_scores_equal_word_frequencies(odd_docs, no_docs):
     assert score_texts(odd_docs, F.lit(False)).where("n_known = 0").count() == len(texts)
 
 
+def test_bigrams_of_rare_words_are_learned(spark):
+    # 6,000 made-up words with one ending, each always before the same other one
+    pairs = [f"{i}xx {i * 7 % 6000}yy" for i in range(6000)]
+    rows = [(i, " ".join(pairs[i::60])) for i in range(60)]
+    rows += [(100, " ".join(pairs[:50])), (101, " ".join(f"{i}xx {i * 7 % 6000 + 1}yy" for i in range(50)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = by_id(score_texts(docs, F.col("doc_id") < 100))
+    assert whole[100]["n_known"] == whole[101]["n_known"] == 101
+    assert whole[100]["score"] > whole[101]["score"] + 50
+    in_passes = by_id(score_texts(docs, F.col("doc_id") < 100, pass_bytes=10_000))
+    for d, row in whole.items():
+        assert all(math.isclose(a, b, abs_tol=1e-6) for a, b in zip(row, in_passes[d]))
+
+
 def test_fingerprints_add_up_and_follow_edits(spark, odd_docs, no_docs):
     texts = sorted((d, t or "") for d, t in texts_of(odd_docs).items())
     got = by_id(edited_fingerprints(odd_docs))
