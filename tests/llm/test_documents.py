@@ -142,6 +142,20 @@ def test_leaks_are_found_with_edits(spark, odd_docs, no_docs):
     assert drop_leaks(no_docs, benchmark).count() == 0
 
 
+def test_leaks_of_any_window_and_of_short_items(spark):
+    item = made_up_text(501, 60)[:300].encode("ascii", "replace").decode()
+    quotes = [item[i : i + 96] for i in range(0, 200, 9)]
+    edited = [q[:20] + "#" + q[21:40] + "##" + q[40:60] + q[62:] for q in quotes]  # five edits
+    others = ["It is Blue  Granite, she said", "blue granites", "x" * 200, "blue", "granite"]
+    texts = [f"{made_up_text(i, 9)} @@@@@@@@ {q} @@@@@@@@" for i, q in enumerate(quotes + edited)] + others
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, item), (2, " blue granite"), (3, " ")], "item_id long, text string")
+    n = len(quotes)
+    got = {(r["doc_id"], r["item_id"]): r["edits"] for r in find_leaks(docs, benchmark).collect()}
+    assert set(got) == {*((i, 1) for i in range(2 * n)), (2 * n, 2)}
+    assert all(got[i, 1] == 0 for i in range(n)) and all(0 < got[i, 1] <= 5 for i in range(n, 2 * n))
+
+
 def test_base_scores_equal_word_frequencies(odd_docs, no_docs):
     texts = {d: words((t or "").translate(LOWER)) + [None] for d, t in texts_of(odd_docs).items()}
     counts = collections.Counter(w for d, t in texts.items() if d % 2 for w in t)
