@@ -14,8 +14,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HIDDEN = frozenset("head script style template noscript iframe object svg datalist".split())
+HIDDEN = frozenset("head title script style template noscript iframe object svg datalist".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: What can stand in a head; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Blocks with the blank lines they keep from others.
 BLOCKS = dict.fromkeys(
     "address article aside body details dialog div dt dd fieldset figcaption footer form header html legend li main nav "
@@ -119,6 +121,8 @@ class _Page(HTMLParser):
         self.open = {"": 1}  # how many of each tag
 
     def handle_starttag(self, tag, attrs):
+        if self.stack[-1].tag == "head" and tag not in IN_HEAD:
+            self._end()
         if self.open.get("p") and tag in _ENDS_PARAGRAPH:
             self._end_nearest(("p",), ("td", "th", "li", "table", "button"))
         if tag in ENDS:
@@ -142,6 +146,8 @@ class _Page(HTMLParser):
             self._end_nearest((tag,), () if tag in ("table", "td", "th") else ("table",) if tag not in ENDS else ENDS[tag][1])
 
     def handle_data(self, data):
+        if self.stack[-1].tag == "head" and _SPACE.sub("", data):
+            self._end()
         top = self.stack[-1]
         if top.hidden:
             return
@@ -192,6 +198,8 @@ class _Page(HTMLParser):
             above.rows.append((_lines(e.parts), e.span))
         elif e.tag == "tr" and e.rows:
             table = next((x for x in reversed(self.stack) if x.tag == "table"), None)
+            if any(not isinstance(x, str) or _SPACE.sub("", x) for x in e.parts):
+                (table or above).parts += [0, e.parts, 0]  # text beside the cells goes before the table
             if table is None:
                 above.parts.append(_table([e.rows]))
             else:

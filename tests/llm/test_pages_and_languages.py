@@ -17,6 +17,13 @@ def test_layout_of_a_page():
         "Big title\n\none\ntwo\n\nthree\n\n- a\n- b\n  3. x\n  4. y\n\nName       No\nLong name  1\n\n© end\n\na  b\n c")
 
 
+def test_text_after_an_open_head_and_beside_cells():
+    assert visible_text("<html><head><title>T</title><p>Hello") == "Hello"
+    assert visible_text("<head><meta charset=utf-8>\n<style>x</style> Hello <b>you</b>") == "Hello you"
+    assert visible_text("<table><tr>one<td>a<td>b</td>two<tr><td>c<td>d</table>") == "onetwo\na  b\nc  d"
+    assert visible_text("<tr>one<td>a") == "one\na"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain", "<table><td>a<td>b", "<div>" * 5000 + "deep", "<p>" + "long " * 50000, "<script>x"]
     df = spark.createDataFrame(list(enumerate(pages)), "page_id int, html string").withColumn("text", F.lit(1))
