@@ -179,8 +179,10 @@ def _without_lines(b: pa.RecordBatch) -> pa.RecordBatch:
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         min_chars: int = 40, min_docs: int = 5) -> DataFrame:
     """The documents with all their columns, and their texts without the
-    lines that repeat across them; the largest id keeps each line."""
+    lines that repeat across them; the largest id keeps each line. Documents
+    that this leaves without text go."""
     index = LineIndex(docs.sparkSession, None, min_chars, min_docs)
     index.add(docs, id_col, text_col)
-    cleaned = index.clean(docs, id_col, text_col)
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    cleaned = index.clean(docs, id_col, text_col).where(~F.coalesce(emptied, F.lit(False)))
     return cleaned.select(*[F.col("text").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -93,6 +93,13 @@ def test_lines_follow_additions_and_removals(spark, odd_docs, no_docs):
     assert drop_repeated_lines(no_docs).schema == odd_docs.schema
 
 
+def test_documents_emptied_by_the_line_stage_go(spark):
+    line = "This made-up line is long enough to be counted."
+    texts = [f"{line}\n \n{line}"] * 6 + [line + "\nown", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert texts_of(drop_repeated_lines(docs)) == {6: line + "\nown", 7: "", 8: None}
+
+
 def test_passages_equal_a_table_of_windows(odd_docs, no_docs):
     texts, first, expected = texts_of(odd_docs), {}, {}
     for d in sorted(texts):
