@@ -3,12 +3,14 @@ folder, and covers the whole ``documents`` or ``pages`` table."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabline.llm import (
-    decontamination, fingerprints, html_text, language_id, line_dedup, mixing, near_dedup, ngram_scoring,
-    substring_dedup, url_reputation,
+    decontamination, fingerprints, hard_negatives, html_text, language_id, line_dedup, mixing, near_dedup,
+    ngram_scoring, packing, ranked_search, substring_dedup, url_reputation,
 )
 from slabline.llm.url_reputation import Rule
 from slabline.sources.tables import read_table
@@ -94,3 +96,23 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and how it follows an edit."""
     return fingerprints.edited_fingerprints(read_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of at
+    most 2,048 tokens. The tokenizer is read from ``TOKENIZER_DIR``."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(read_table(spark, data_dir, "documents"), tokenizer, end_id=1)
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, where every seventh row has
+    been given the next label on purpose."""
+    vectors = hard_negatives.whole_vectors(read_table(spark, data_dir, "embeddings"), scale=256)
+    shifted = F.when(F.col("id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", shifted), F.col("id") % 50 == 0)

@@ -78,9 +78,10 @@ def span_hashes(part: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[begins]) * inverse[begins] + (ends - begins).astype(np.uint64))
 
 
-def hashed_words(data: np.ndarray, starts: np.ndarray, lower: bool = False):
+def hashed_words(data: np.ndarray, starts: np.ndarray, lower: bool = False, apart: np.ndarray = SPACE):
     """Hashes of all words of consecutive texts, with the first word of each
-    text (one entry more than texts) and the byte range of each word."""
+    text (one entry more than texts) and the byte range of each word. Words
+    are what stands between the bytes marked in ``apart``."""
     low, high = int(starts[0]), int(starts[-1])
     part = data[low:high]
     edges = starts - low
@@ -90,7 +91,7 @@ def hashed_words(data: np.ndarray, starts: np.ndarray, lower: bool = False):
         return np.zeros(0, np.uint64), first, none, none
     if lower:
         part = LOWER[part]
-    space = SPACE[part]
+    space = apart[part]
     before = np.empty(len(part) + 1, bool)
     before[0] = True
     before[1:] = space
