@@ -243,5 +243,6 @@ def search(docs: DataFrame, items: DataFrame, k: int = 10, id_col: str = "doc_id
     terms = stored(item_terms(items.where(F.col(item_col).isNotNull()), item_col), "item-terms")
     parts = -(-terms.count() // block_terms)
     block = F.pmod(F.xxhash64("item"), F.lit(max(parts, 1)))
-    found = [_search_block(texts, terms.where(block == i).toArrow(), k) for i in range(parts)]
+    dealt = (terms.where(block == i).toArrow() for i in range(parts))
+    found = [_search_block(texts, own, k) for own in dealt if own.num_rows]
     return reduce(DataFrame.union, found) if found else spark.createDataFrame([], "item_id long, rank int, doc_id long, score long")
