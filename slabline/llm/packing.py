@@ -159,9 +159,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, contexts=CONTEXTS, step_t
     """
 
     def run(batches):
-        from slabline.llm.tokens import TextEncoder
+        from slabline.llm.tokens import text_encoder
 
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         packer = Packer(contexts, step_tokens, TaskContext.get().partitionId() << 33)
         end = np.array([end_id], "<u4")
         for b in batches:
