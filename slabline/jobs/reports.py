@@ -16,6 +16,7 @@ from slabline.config import DEFAULT, ReportConfig
 from slabline.jobs.common import order_events, write_parquet
 from slabline.plans import reports as R
 from slabline.sources.feeds import feed_records, write_feed, write_json_array
+from slabline.sources.files import exists
 from slabline.sources.folders import output_dir
 
 
@@ -145,15 +146,17 @@ def order_totals_by_material(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_lead_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Calendar-day lead time of every valid row, written as JSON Lines
-    beside the rejected rows; returns the written lines."""
-    name = "line_lead_times"
-    out = output_dir(spark, out_dir, name)
-    events = order_events(spark, data_dir)
-    R.quarantine_for(events, name).write.mode("overwrite").parquet(f"{out}/quarantine")
-    lines = R.line_lead_times(events)
-    lines.write.mode("overwrite").json(f"{out}/lines")
-    return spark.read.schema(lines.schema).json(f"{out}/lines")
+    """Calendar-day lead time of every valid row. One read of the events
+    writes them as JSON Lines under ``rejected=false`` and the rows that
+    cannot be read, with the reason, under ``rejected=true``; returns the
+    written lead times."""
+    out = output_dir(spark, out_dir, "line_lead_times")
+    lines = R.judged_lines(order_events(spark, data_dir))
+    lines.withColumn("rejected", F.col("reason").isNotNull()).write.mode("overwrite").partitionBy("rejected").json(out)
+    schema = lines.select(*R.LINE_COLUMNS).schema
+    if not exists(spark, f"{out}/rejected=false"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(f"{out}/rejected=false")
 
 
 def line_business_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from slabline.config import DEFAULT, ReportConfig
 from slabline.functions.dates import business_lead_time, calendar_lead_time, installed_day, received_day
 from slabline.functions.text import event_day
-from slabline.functions.numbers import whole_quantity
 from slabline.operators.aggregation import count_orders, order_totals
 from slabline.operators.calendar import (
     calendar_grid,
@@ -328,20 +327,30 @@ def order_totals_by_material(events: DataFrame, cfg: ReportConfig = DEFAULT) ->
     return build_report(events, ORDER_TOTALS_BY_MATERIAL, cfg)
 
 
+LINE_COLUMNS = ("eventDay", "orderNumber", "Sqrft", "installationDate", "receivedDate", "leadTime", "orderStatus")
+
+
+def judged_lines(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Every row, with ``reason`` NULL and the columns LINE_COLUMNS if its
+    quantity and days can be read, else with the first reason and its 15
+    event columns. Each value is parsed once."""
+    refs = derived_refs(cfg)
+    parsed = prepared_events(events, cfg).select(
+        *EVENT_COLUMNS, "_sqft_strict", "_received", "_installed",
+        line_columns(ALL_ROWS_WITH_DAYS, cfg, refs)["reason"].alias("reason"))
+    valid = F.col("reason").isNull()
+    return parsed.select(
+        "reason",
+        F.when(valid, event_day("eventDate")).alias("eventDay"),
+        F.when(valid, F.col("_sqft_strict")).alias("Sqrft"),
+        F.when(valid, calendar_lead_time("_received", "_installed")).alias("leadTime"),
+        *[F.col(c) if c in LINE_COLUMNS else F.when(~valid, F.col(c)).alias(c) for c in EVENT_COLUMNS],
+    )
+
+
 def line_lead_times(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Calendar-day lead time of every valid row, ungrouped."""
-    cols = line_columns(ALL_ROWS_WITH_DAYS, cfg)
-    return events.where(cols["reason"].isNull()).select(
-        event_day("eventDate").alias("eventDay"),
-        "orderNumber",
-        whole_quantity("itemQuantity", empty_as_zero=False).alias("Sqrft"),
-        "installationDate",
-        "receivedDate",
-        calendar_lead_time(received_day("receivedDate"), installed_day("installationDate")).alias(
-            "leadTime"
-        ),
-        "orderStatus",
-    )
+    return judged_lines(events, cfg).where(F.col("reason").isNull()).select(*LINE_COLUMNS)
 
 
 # Row rules of each named report, for quarantine listings.
@@ -363,8 +372,6 @@ def quarantine_for(events: DataFrame, report: str, cfg: ReportConfig = DEFAULT)
     return report_quarantine(events, REPORT_RULES[report], cfg)
 
 
-
-
 def line_business_lead_times(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Per row whose received and installation days read as days: business
     lead time under both reversed-range conventions, and the signed

@@ -234,7 +234,7 @@ SELECT {EVENT_DAY} AS eventDay, CAST(sum(copies) AS BIGINT) AS rows,
   CAST(sum(CASE WHEN orderNumber IS NULL THEN copies ELSE 0 END) AS BIGINT) AS null_order_rows,
   CAST(sum(CASE WHEN orderNumber = 0 THEN copies ELSE 0 END) AS BIGINT) AS zero_order_rows,
   CAST(sum(CASE WHEN itemQuantity = '' THEN copies ELSE 0 END) AS BIGINT) AS empty_quantity_rows,
-  CAST(sum(CASE WHEN itemQuantity IS NULL OR ({ascii_sql('itemQuantity')} <> '' AND NOT regexp_matches({ascii_sql('itemQuantity')}, '{DECIMAL_RE}'))
+  CAST(sum(CASE WHEN itemQuantity IS NULL OR (itemQuantity <> '' AND NOT regexp_matches({ascii_sql('itemQuantity')}, '{DECIMAL_RE}'))
            THEN copies ELSE 0 END) AS BIGINT) AS invalid_quantity_rows,
   CAST(sum(copies - 1) AS BIGINT) AS repeated_rows
 FROM c GROUP BY {EVENT_DAY}"""

@@ -1,8 +1,8 @@
 """Dashboard feeds: one compact JSON array of records per report.
 
-The records are sorted by range and written in parallel as text parts. The
-parts are then copied in order into the named file through a buffered
-stream that adds the brackets, so a feed of any size fits.
+The records are sorted by range and written in parallel as parts of the
+array's text. The file system then joins the parts into the named file, so a
+feed of any size fits.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from slabline.config import DEFAULT, ReportConfig
 from slabline.operators.calendar import position_in
 from slabline.sources import files
 
+
 def dense_feed_order(dimension: str, values: Sequence[str], cfg: ReportConfig = DEFAULT) -> list[Column]:
     """Day, then status and dimension in list order, then the orders-0 row
     first within a cell."""
@@ -56,13 +57,22 @@ def report_feed(report: DataFrame, kind: str, cfg: ReportConfig = DEFAULT) -> Da
 
 
 def write_json_array(records: DataFrame, path: str) -> str:
-    """Overwrite ``path`` with the records as one JSON array and a newline."""
+    """Overwrite ``path`` with the records as one JSON array and a newline.
+
+    The tasks write the array's text, brackets and commas included: all
+    records end in a brace, which separates the lines of the parts, and the
+    very first row has number 0."""
     spark = records.sparkSession
     staging = f"{path.rstrip('/')}.writing-{uuid.uuid4().hex}"
-    records.write.option("lineSep", ",").text(f"{staging}/parts")
+    before = F.when(F.monotonically_increasing_id() == 0, "[").otherwise(",")
+    text = F.concat(before, F.expr("left(record, length(record) - 1)"))
+    records.select(text.alias("value")).write.option("lineSep", "}").text(f"{staging}/parts")
     parts = files.list_files(spark, f"{staging}/parts", ".txt")
-    files.join_files(spark, parts, f"{staging}/feed", before="[", after="]\n", drop_last=1)
-    files.move_into_place(spark, f"{staging}/feed", path)
+    if parts:
+        feed = files.join_files(spark, parts, end="]\n", first="[")
+    else:
+        feed = files.write_short_text(spark, f"{staging}/empty", "[]\n")
+    files.move_into_place(spark, feed, path)
     files.delete(spark, staging)
     return path
 
