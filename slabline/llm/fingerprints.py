@@ -50,8 +50,10 @@ def merged(sums: Column, others: Column, sign: int = 1) -> Column:
 
 
 def fingerprint(sums: Column) -> Column:
-    """The sums modulo powers of two, as hexadecimal text."""
-    wide = F.transform(F.slice(sums, 1, WIDE), lambda x: F.lpad(F.hex(x.bitwiseAND(F.lit((1 << WIDE_BITS) - 1))), 8, "0"))
+    """The sums modulo powers of two, as hexadecimal text: four wide sums
+    and the number of paragraphs of 8 digits each, then the bit counts of 4."""
+    wide = F.transform(F.concat(F.slice(sums, 1, WIDE), F.slice(sums, -1, 1)),
+                       lambda x: F.lpad(F.hex(x.bitwiseAND(F.lit((1 << WIDE_BITS) - 1))), 8, "0"))
     count = lambda x: F.lpad(F.hex(x.bitwiseAND(F.lit((1 << COUNT_BITS) - 1))), 4, "0")
     pairs = F.transform(F.slice(sums, WIDE + 1, PAIRS), lambda x: F.concat(count(x), count(F.shiftrightunsigned(x, PAIRS))))
     return F.concat(F.array_join(wide, ""), F.array_join(pairs, ""))
@@ -60,14 +62,20 @@ def fingerprint(sums: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """How much two texts have in common, from 0 (nothing) to 1 (the same
     paragraphs): the cosine between their counts of hash bits, which are
-    independent for different paragraphs."""
+    independent for different paragraphs.
+
+    It follows from the fingerprints alone. A count lies near half the
+    paragraphs, so the one nearest to that is taken of all that its last 16
+    bits allow."""
+    wrap = 1 << (COUNT_BITS + 1)
 
     def centred(sums: Column) -> Column:
         n = F.element_at(sums, -1)
+        near = lambda x: F.pmod(x * 2 - n + wrap // 2, F.lit(wrap)) - wrap // 2
         both = F.concat(
             F.transform(F.slice(sums, WIDE + 1, PAIRS), lambda x: x.bitwiseAND(F.lit(_HALF_MASK))),
             F.transform(F.slice(sums, WIDE + 1, PAIRS), lambda x: F.shiftrightunsigned(x, PAIRS)))
-        return F.transform(both, lambda x: (x * 2 - n).cast("double"))
+        return F.transform(both, lambda x: near(x).cast("double"))
 
     dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda s, p: s + p)
     x, y = centred(a), centred(b)

@@ -114,6 +114,10 @@ def _table(rows: list[list[tuple[list[str], int]]]) -> tuple[str, ...]:
     return tuple(out)
 
 
+#: Elements in which a slash ends a tag.
+_FOREIGN = ("svg", "math")
+
+
 class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -137,7 +141,10 @@ class _Page(HTMLParser):
             self._start(tag, dict(attrs))
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)  # HTML ignores the slash
+        foreign = tag in _FOREIGN or any(self.open.get(t) for t in _FOREIGN)
+        self.handle_starttag(tag, attrs)
+        if foreign and tag not in EMPTY and tag not in ("br", "hr"):
+            self.handle_endtag(tag)  # elsewhere HTML ignores the slash
 
     def handle_endtag(self, tag):
         if tag == "br" or tag == "p" and not self.open.get("p"):

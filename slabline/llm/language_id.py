@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slabline.llm.storage import stored
 from slabline.llm.words import LOWER, blocks, hashed_words, text_buffer
 
 UNKNOWN = "und"
@@ -215,10 +216,11 @@ def _has_letter(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, lang_pred, score) for every document, from its whole text only.
+    """(id, lang_pred, score, fit) for every document, from its whole text only.
 
     The score is the language's share of the text's probability over all
-    learned languages, from 0 to 1. Null texts, texts without a letter, and
+    learned languages, from 0 to 1; fit is the logarithm of that probability
+    for each byte of the text. Null texts, texts without a letter, and
     every text when no language was learned get ``und`` and 0. Equal texts
     get equal results; ties go to the first language by name.
     """
@@ -229,7 +231,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
         for b in batches:
             data, starts = text_buffer(b.column(1))
             best = np.full(b.num_rows, len(languages) - 1)
-            score = np.zeros(b.num_rows)
+            score, fit = np.zeros(b.num_rows), np.full(b.num_rows, -np.inf)
             for i, j in blocks(starts) if len(languages) > 1 else ():
                 number, first, first_part, text, first_byte = _distinct_words(data, starts[i : j + 1])
                 if not len(number):
@@ -241,23 +243,34 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
                 named = _has_letter(data[starts[i] : starts[j]], starts[i : j + 1] - starts[i])
                 best[i:j] = np.where(named, share.argmax(axis=1), best[i:j])
                 score[i:j] = np.where(named, share.max(axis=1) / share.sum(axis=1), 0)
+                fit[i:j] = total.max(axis=1) / np.maximum(starts[i + 1 : j + 1] - starts[i:j], 1)
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(languages[best], pa.string()), pa.array(score)], names=["id", "lang_pred", "score"]
+                [b.column(0), pa.array(languages[best], pa.string()), pa.array(score), pa.array(fit)], names=["id", "lang_pred", "score", "fit"]
             )
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        batch, f"id {kind}, lang_pred string, score double"
+        batch, f"id {kind}, lang_pred string, score double, fit double"
     )
 
 
 def in_known_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                      min_score: float = 0.5, **options) -> DataFrame:
-    """The documents whose language is recognised with at least
-    ``min_score``, with all their columns, after learning from those that
-    carry a label. Texts without any letter go."""
-    model = train(docs, id_col, text_col, lang_col, **options)
-    found = identify(docs, model, id_col, text_col)
-    refused = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < min_score)).select(
-        F.col("id").alias("_refused"))
+                      min_score: float = 0.5, most_unlike: float = 1.35, **options) -> DataFrame:
+    """The documents in a language that labelled ones are written in, with
+    all their columns. Texts without any letter go.
+
+    A language is recognised with at least ``min_score``. As the score only
+    compares the learned languages, a text must also read like one of them:
+    it is refused if its letters are less probable, by ``most_unlike`` times
+    in log probability a byte, than those of the language's labelled texts in
+    the median. Digits and signs tell no language and are left out.
+    """
+    letters = docs.withColumn(text_col, F.regexp_replace(text_col, r"[^\p{L}\p{M}]+", " "))
+    model = train(letters, id_col, text_col, lang_col, **options)
+    found = stored(identify(letters, model, id_col, text_col), "languages")
+    labelled = found.join(docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang_pred")), ["id", "lang_pred"])
+    usual = labelled.groupBy("lang_pred").agg(F.percentile_approx("fit", 0.5).alias("usual"))
+    known = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score) & (F.col("fit") >= F.col("usual") * most_unlike)
+    refused = found.join(F.broadcast(usual), "lang_pred", "left").where(~F.coalesce(known, F.lit(False))).select(
+        F.col("id").alias("_refused"))  # one row of ``usual`` for each language
     return docs.join(refused, docs[id_col] == refused["_refused"], "left_anti")

@@ -91,8 +91,12 @@ def mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sou
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """The mixed corpus: each document as often as the mixture takes it,
-    with all its columns and the number of the copy, from 1."""
+    with all its columns and the number of the copy, from 1, in a column
+    ``copy``. If the table has one, underscores are added to the name."""
     taken = mixture(docs, id_col, text_col, source_col, **options).where("copies > 0").select(
         F.col("doc_id").alias("_taken"), F.col("copies").cast("int").alias("_copies"))
     rows = docs.join(taken, docs[id_col] == taken["_taken"])
-    return rows.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "_copies")).alias("copy"))
+    name, taken_names = "copy", {c.lower() for c in docs.columns}
+    while name in taken_names:
+        name += "_"
+    return rows.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "_copies")).alias(name))

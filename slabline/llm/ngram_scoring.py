@@ -217,7 +217,9 @@ def _scored(texts: DataFrame, filter_: CountFilter, frequent: pa.Table, counts:
     """What the tokens of one pass add to each text's numbers, in one or
     more rows a text."""
     mass = tokens + UNSEEN * (known + 1)
-    head, head_count = frequent.column("word").to_numpy(), frequent.column("n").to_numpy()
+    # broadcast as values: inside the function, workers would keep two copies
+    shared = texts.sparkSession.sparkContext.broadcast(
+        (filter_, frequent.column("word").to_numpy(), frequent.column("n").to_numpy()))
 
     def terms(n, level, log10, least, power):
         """A token's part of both scores. It stands once after a token and
@@ -226,6 +228,7 @@ def _scored(texts: DataFrame, filter_: CountFilter, frequent: pa.Table, counts:
         return log10((n + UNSEEN) / mass), log10(least(power(level), n) + (n + UNSEEN) * (PRIOR / mass)) - log10(n + PRIOR)
 
     def score(batches):
+        filter_, head, head_count = shared.value
         for b in batches:
             data, starts = text_buffer(b.column(1))
             out = {k: [] for k in ("n_tokens", "n_known", "base", "score", "unsure", "word", "level")}
@@ -263,6 +266,7 @@ def _scored(texts: DataFrame, filter_: CountFilter, frequent: pa.Table, counts:
     scored = stored(texts.select("doc_id", "text", "training").mapInArrow(
         score, "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double, "
                "rare array<struct<word:long,level:int>>"), "scores")
+    shared.unpersist()
     # words outside the frequent ones are spread evenly: none is common
     rare = scored.select("doc_id", F.explode("rare").alias("rare")).select("doc_id", "rare.*").join(counts, "word", "left")
     base, both = terms(F.coalesce("n", F.lit(0)), F.col("level"), F.log10, F.least,

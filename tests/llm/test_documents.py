@@ -191,6 +191,21 @@ def test_bigrams_of_rare_words_are_learned(spark):
         assert all(math.isclose(a, b, abs_tol=1e-6) for a, b in zip(row, in_passes[d]))
 
 
+def likeness_of_strings(a, b):
+    """Likeness worked out from two fingerprints alone."""
+    if a == b:
+        return 1.0
+    vectors = []
+    for text in (a, b):
+        n = int(text[32:40], 16)
+        counts = [int(text[i : i + 4], 16) for i in range(40, len(text), 4)]
+        vectors.append([(2 * c - n + 65536) % 131072 - 65536 for c in counts])
+    dot = lambda x, y: sum(p * q for p, q in zip(x, y))
+    x, y = vectors
+    norm = math.sqrt(dot(x, x) * dot(y, y))
+    return min(max(dot(x, y) / norm, 0), 1) if norm else 0.0
+
+
 def test_fingerprints_add_up_and_follow_edits(spark, odd_docs, no_docs):
     texts = sorted((d, t or "") for d, t in texts_of(odd_docs).items())
     got = by_id(edited_fingerprints(odd_docs))
@@ -200,6 +215,9 @@ def test_fingerprints_add_up_and_follow_edits(spark, odd_docs, no_docs):
         assert (got[d]["n_chars"], got[d]["edited_sha256"]) == (len(t), sha(edited))
         assert 0 <= got[d]["near_edited"] <= 1 and 0 <= got[d]["near_next"] <= 1
         assert (got[d]["fingerprint"] == got[d]["edited_fingerprint"]) == (t == edited)
+        own, following = got[d]["fingerprint"], got[texts[(i + 1) % len(texts)][0]]["fingerprint"]
+        assert math.isclose(got[d]["near_edited"], likeness_of_strings(own, got[d]["edited_fingerprint"]), abs_tol=1e-9)
+        assert math.isclose(got[d]["near_next"], likeness_of_strings(own, following), abs_tol=1e-9)
     assert edited_fingerprints(no_docs).count() == 0
 
     parts = spark.createDataFrame([(0, "a\nb"), (1, "c"), (2, "c\nb\na"), (3, "x\ny\nz")], "i int, text string")
@@ -209,3 +227,8 @@ def test_fingerprints_add_up_and_follow_edits(spark, odd_docs, no_docs):
     assert row.select(
         fingerprint(merged(a, b)) == fingerprint(c), fingerprint(merged(c, b, -1)) == fingerprint(a),
         likeness(c, merged(b, a)) == 1, likeness(c, d) < 0.5).first() == (True,) * 4
+
+
+def test_mixing_keeps_a_column_of_its_name(odd_docs):
+    mixed = mix(odd_docs.withColumn("Copy", F.lit("own")))
+    assert mixed.columns == [*odd_docs.columns, "Copy", "copy_"] and mixed.where("Copy <> 'own' or copy_ < 1").count() == 0

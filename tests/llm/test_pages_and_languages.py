@@ -24,6 +24,12 @@ def test_text_after_an_open_head_and_beside_cells():
     assert visible_text("<tr>one<td>a") == "one\na"
 
 
+def test_text_after_a_self_closed_picture():
+    assert visible_text("<div>a<svg/>b</div>c") == "ab\nc"
+    assert visible_text("<p>a<svg viewBox='0'/>b</p><p/>c") == "ab\n\nc"
+    assert visible_text("a<svg><g/><text>no</text></svg>b<div/>c") == "ab\nc"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain", "<table><td>a<td>b", "<div>" * 5000 + "deep", "<p>" + "long " * 50000, "<script>x"]
     df = spark.createDataFrame(list(enumerate(pages)), "page_id int, html string").withColumn("text", F.lit(1))
@@ -53,6 +59,15 @@ def test_rules_and_reputation(spark):
     assert pages.where("false").select(host_of(F.col("url"))).count() == 0
 
 
+def test_unlearned_languages_are_refused(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    kept = in_known_language(docs.withColumn("lang", F.expr("nullif(lang, 'fr')"))).select("doc_id")
+    share = docs.join(kept.withColumn("kept", F.lit(1)), "doc_id", "left").groupBy((F.col("lang") == "fr").alias("fr")).agg(
+        F.avg(F.coalesce("kept", F.lit(0))).alias("kept")).collect()
+    share = {r["fr"]: r["kept"] for r in share}
+    assert share[True] <= 0.1 and share[False] >= 0.98
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held = F.col("doc_id") % 4 == 0
