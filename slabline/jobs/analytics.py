@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slabline.jobs.common import holidays, order_events, write_parquet
-from slabline.plans import customers, orders, planning, quality, trends
+from slabline.plans import customers, orders, planning, quality, repair, trends, waiting
 from slabline.sources.folders import output_dir
 
 
@@ -170,3 +172,29 @@ def quarantine_invalid_events(spark: SparkSession, data_dir: str, out_dir: str |
     table and return the written table."""
     out = output_dir(spark, out_dir, "quarantine_invalid_events")
     return write_parquet(quality.quarantine_invalid_events(order_events(spark, data_dir)), f"{out}/quarantine")
+
+
+def open_order_survival(spark: SparkSession, data_dir: str, today: str = "2017-12-31") -> DataFrame:
+    """Chances that the orders open on ``today`` ship within 1, 2 and 4 weeks."""
+    return waiting.open_order_survival(order_events(spark, data_dir), _dt.date.fromisoformat(today))
+
+
+def load_during_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return waiting.load_during_stage(order_events(spark, data_dir))
+
+
+def recover_order_numbers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The rows without an order number and the orders they belong to
+    (``recovered/``); writes the event table anew with the numbers filled in
+    (``order_events/``)."""
+    out = output_dir(spark, out_dir, "recover_order_numbers")
+    events = order_events(spark, data_dir)
+    recovered = write_parquet(repair.recover_order_numbers(events), f"{out}/recovered")
+    repair.with_recovered_numbers(events, recovered).write.mode("overwrite").parquet(f"{out}/order_events")
+    return recovered
+
+
+def clean_event_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The typed and tidied event log, written to a table of its own."""
+    out = output_dir(spark, out_dir, "clean_event_table")
+    return write_parquet(repair.clean_event_table(order_events(spark, data_dir)), f"{out}/events")
