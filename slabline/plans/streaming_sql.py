@@ -26,3 +26,14 @@ r AS (SELECT file_name, line_no, value, CASE
     WHEN NOT (p[4] = '' OR p[4] = '\\N' OR regexp_matches(p[4], '^[+-]?\\d+(\\.\\d+)?$')) THEN 'order_number_invalid'
   END AS reason FROM s)
 SELECT file_name, line_no, value, reason FROM r WHERE reason IS NOT NULL"""
+
+STALLED_ORDER_ALERTS_SQL = f"""WITH l AS (
+  SELECT orderNumber, lower(trim(orderStatus, ' ' || chr(9) || chr(10) || chr(13))) AS status, CAST(arrived_at AS DATE) AS day
+  FROM ({PARSED_EVENT_LINES_SQL}) AS parsed JOIN (SELECT DISTINCT file_name, arrived_at FROM event_files) USING (file_name)
+  WHERE orderNumber <> 0 AND orderStatus IS NOT NULL AND lower(orderType) IS DISTINCT FROM 'sample'),
+f AS (SELECT orderNumber, status, min(day) AS day FROM l GROUP BY ALL),
+p AS (SELECT orderNumber, day, max(status) AS status FROM f GROUP BY ALL),
+n AS (SELECT *, lead(day) OVER (PARTITION BY orderNumber ORDER BY day) AS next_day FROM p)
+SELECT orderNumber, day AS last_progress, status, day + 21 AS alert_day FROM n
+WHERE (next_day IS NULL OR next_day > day + 21) AND day + 21 < (SELECT CAST(max(arrived_at) AS DATE) FROM event_files)
+  AND NOT EXISTS (FROM f WHERE f.orderNumber = n.orderNumber AND f.status IN ('shipped', 'cancelled') AND f.day <= n.day)"""

@@ -10,6 +10,7 @@ from slabline.plans.reports import daily_by_type
 from slabline.plans.staging import parsed_event_lines
 from slabline.schema import EVENT_COLUMNS, STAGED_LINE_SCHEMA
 from slabline.streaming import jobs
+from slabline.streaming.stalls import start_stalled_order_alerts
 from slabline.streaming.store import TypeReportStore
 from slabline.streaming.upsert import upsert_daily_type_totals
 from tests.conftest import GOLDEN, events_from_text
@@ -111,3 +112,28 @@ def test_watermark_drops_lines_of_closed_days(spark, scratch):
         jobs.start_region_watermark(spark, staging, out, available_now=True).awaitTermination()
     rows = {(r["eventDay"], r["region"]): (r["sqFt"], r["lines"]) for r in spark.read.parquet(f"{out}/daily").collect()}
     assert rows == {("2017-03-01", "Austin"): (10, 1)}
+
+
+def test_every_stall_is_alerted_once(spark, scratch):
+    """Made-up arrivals; the timer needs no new line of the order itself."""
+    staging, out = f"{scratch}/staging", f"{scratch}/out"
+    line = lambda order, status: f"2017-03-01 08:00:00|a|C1|{order}|10|m|c|d|t|{status}|Production|2017-03-06|2017-03-01|\\N|Austin"
+    waves = [
+        {"a": (dt.datetime(2017, 3, 1, 5), [line(1, "Accepted"), line(2, "Accepted"), line(3, "Accepted"), line(0, "Accepted")])},
+        {"b": (dt.datetime(2017, 3, 20), [line(2, "Shipped"), line(3, " ACCEPTED"), line(4, "On Hold"), line(4, "Accepted")])},
+        {"c": (dt.datetime(2017, 3, 22, 23, 59), [line(3, "On Hold")])},  # just in time
+        {"d": (dt.datetime(2017, 3, 23), [line(5, "Accepted")])},  # order 1 has stalled
+        {"e": (dt.datetime(2017, 4, 20), [line(1, "Fabricated"), line(3, "On Hold")])},  # 3 and 4 have stalled
+        {"f": (dt.datetime(2017, 6, 1), [line(9, "Accepted")])},  # 1 stalls again
+    ]
+    for wave in waves:
+        staged(spark, wave).write.mode("append").parquet(staging)
+        start_stalled_order_alerts(spark, staging, out, available_now=True).awaitTermination()
+    day = dt.date
+    assert report_rows(spark.read.parquet(f"{out}/alerts").drop("batch")) == [
+        (1, day(2017, 3, 1), "accepted", day(2017, 3, 22)),
+        (1, day(2017, 4, 20), "fabricated", day(2017, 5, 11)),
+        (3, day(2017, 3, 22), "on hold", day(2017, 4, 12)),
+        (4, day(2017, 3, 20), "on hold", day(2017, 4, 10)),
+        (5, day(2017, 3, 23), "accepted", day(2017, 4, 13)),
+    ]
