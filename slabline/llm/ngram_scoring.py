@@ -15,6 +15,7 @@ bounded size; the others are joined with the counts of the whole corpus.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -149,11 +150,10 @@ def _filled(table: pa.Table) -> pa.Table:
 
 class CountFilter:
     """Rounded bigram counts in those segments of a Bloom filter that
-    belong to one of several passes."""
+    belong to one of several passes; rows are sorted by segment."""
 
     def __init__(self, rows: pa.Table, segments: int, passes: int, number: int):
         self.segments, self.passes, self.number = segments, passes, number
-        rows = rows.sort_by("segment")
         self.bits, starts = text_buffer(rows.column("bits"))
         size = np.zeros(-(-segments // passes), np.int64)
         size[rows.column("segment").to_numpy() // passes] = np.diff(starts)
@@ -205,21 +205,22 @@ def score_texts(docs: DataFrame, training, id_col: str = "doc_id", text_col: str
     passes = max(-(-size // pass_bytes), 1)
     parts = []
     for k in range(passes):
-        rows = filled.where(F.col("segment") % passes == k).toArrow()
-        parts.append(_scored(texts, CountFilter(rows, segments, passes, k), frequent, counts, ends, tokens, known))
+        rows = lambda: filled.where(F.col("segment") % passes == k).orderBy("segment").toArrow()
+        parts.append(_scored(texts, lambda: CountFilter(rows(), segments, passes, k), frequent, counts, ends, tokens, known))
     sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
     return reduce(DataFrame.union, parts).groupBy("doc_id").agg(F.max("training").alias("training"), *sums).select(
         "doc_id", "training", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
-def _scored(texts: DataFrame, filter_: CountFilter, frequent: pa.Table, counts: DataFrame,
+def _scored(texts: DataFrame, load_filter: Callable[[], CountFilter], frequent: pa.Table, counts: DataFrame,
             ends: int, tokens: int, known: int) -> DataFrame:
     """What the tokens of one pass add to each text's numbers, in one or
     more rows a text."""
     mass = tokens + UNSEEN * (known + 1)
     # broadcast as values: inside the function, workers would keep two copies
     shared = texts.sparkSession.sparkContext.broadcast(
-        (filter_, frequent.column("word").to_numpy(), frequent.column("n").to_numpy()))
+        (load_filter(), frequent.column("word").to_numpy(), frequent.column("n").to_numpy()))
+    pa.default_memory_pool().release_unused()  # the filter's memory
 
     def terms(n, level, log10, least, power):
         """A token's part of both scores. It stands once after a token and
@@ -266,7 +267,7 @@ def _scored(texts: DataFrame, filter_: CountFilter, frequent: pa.Table, counts:
     scored = stored(texts.select("doc_id", "text", "training").mapInArrow(
         score, "doc_id long, training boolean, n_tokens long, n_known long, base_score double, score double, "
                "rare array<struct<word:long,level:int>>"), "scores")
-    shared.unpersist()
+    shared.destroy()  # the scores are stored
     # words outside the frequent ones are spread evenly: none is common
     rare = scored.select("doc_id", F.explode("rare").alias("rare")).select("doc_id", "rare.*").join(counts, "word", "left")
     base, both = terms(F.coalesce("n", F.lit(0)), F.col("level"), F.log10, F.least,
