@@ -19,9 +19,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return shared_path(spark, "llm", f"{name}-{uuid.uuid4().hex}")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder of the shared storage and read back."""
+def stored(df: DataFrame, name: str, *parts: str) -> DataFrame:
+    """``df`` written to a new folder of the shared storage and read back.
+    Rows lie apart by the columns ``parts``, so that a filter on them reads
+    no others."""
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*parts).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
