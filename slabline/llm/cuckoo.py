@@ -33,7 +33,8 @@ class CuckooFilter:
 
     def _places(self, keys: np.ndarray):
         mark = np.maximum(keys >> np.uint64(48), np.uint64(1))
-        place = (keys & np.uint64(self.mask)).astype(np.int64)
+        # the lowest bits are alike where keys were dealt out by them
+        place = ((keys >> np.uint64(16)) & np.uint64(self.mask)).astype(np.int64)
         return mark.astype(np.uint16), place, place ^ self._jump(mark)
 
     def _jump(self, mark):

@@ -24,11 +24,14 @@ from slabline.llm.words import blocks, hashed_lines, text_buffer
 #: lines are looked up in the exact counts, with the same result.
 FILTER_BYTES = 64 << 20
 
-#: A power of two, so that signed and unsigned hashes agree on the shard.
-SHARDS = 64
+#: Repeated lines for each shard, and the fewest shards. The number of shards is
+#: a power of two, so that signed and unsigned hashes agree on the shard.
+SHARD_LINES = 1 << 15
+LEAST_SHARDS = 64
 
 
-def _lines_of(docs: DataFrame, id_col: str, text_col: str, min_chars: int, filters: dict[int, bytes] | None) -> DataFrame:
+def _lines_of(docs: DataFrame, id_col: str, text_col: str, min_chars: int, filters: dict[int, bytes] | None,
+              shards: int = 1) -> DataFrame:
     """(doc_id, line, size): each document's distinct lines of at least
     ``min_chars`` code points; with filters, only those that may be
     repeated."""
@@ -43,8 +46,8 @@ def _lines_of(docs: DataFrame, id_col: str, text_col: str, min_chars: int, filte
                 owner = np.repeat(np.arange(i, j), np.diff(first))
                 keep = points >= min_chars
                 if filters is not None:
-                    shard = line % np.uint64(SHARDS)
-                    for k in range(SHARDS):
+                    shard = line % np.uint64(shards)
+                    for k in np.unique(shard[keep]).tolist():
                         at = np.flatnonzero(keep & (shard == k))
                         keep[at] = tests[k].contains(line[at]) if k in tests else False
                 owner, line, points = owner[keep], line[keep], points[keep]
@@ -87,6 +90,7 @@ class LineIndex:
         self.spark, self.min_chars, self.min_docs = spark, min_chars, min_docs
         self.folder = folder or new_folder(spark, "lines")
         self.filters: DataFrame | None = None
+        self.shards = LEAST_SHARDS
         self.batches = 0
 
     def _references(self) -> DataFrame:
@@ -105,10 +109,14 @@ class LineIndex:
             F.max(F.when(F.col("now") > 0, F.col("doc_id"))).alias("keeper"))
         often = self.min_docs
         self.counts = stored(counts.where((F.col("was") >= often) | (F.col("now") >= often)), "line-counts")
+        lines = self.counts.where(F.col("now") >= often).count()
+        shards = max(LEAST_SHARDS, 1 << (lines // SHARD_LINES).bit_length())
+        if shards != self.shards:
+            self.filters, self.shards = None, shards  # built anew from the counts
         # a filter knows lines by hash alone, so sizes that share one are merged
         changes = self.counts.groupBy("line").agg(
             F.max(F.col("was") >= often).alias("before"), F.max(F.col("now") >= often).alias("after"),
-        ).withColumn("shard", F.pmod("line", F.lit(SHARDS)).cast("int"))
+        ).withColumn("shard", F.pmod("line", F.lit(shards)).cast("int"))
         filters = self.filters or self.spark.createDataFrame([], "shard int, data binary")
         self.filters = stored(
             filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInPandas(
@@ -138,7 +146,7 @@ class LineIndex:
         """
         size = self.filters.agg(F.sum(F.length("data"))).first()[0] or 0
         filters = {r["shard"]: bytes(r["data"]) for r in self.filters.collect()} if size <= FILTER_BYTES else None
-        found = _lines_of(docs, id_col, text_col, self.min_chars, filters).join(self.repeated(), ["line", "size"])
+        found = _lines_of(docs, id_col, text_col, self.min_chars, filters, self.shards).join(self.repeated(), ["line", "size"])
         gone = found.where("doc_id != keeper").groupBy("doc_id").agg(F.collect_list("line").alias("gone"))
         rows = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("doc_id"))
         joined = rows.join(gone, "doc_id", "left").select("doc", "text", "gone")
