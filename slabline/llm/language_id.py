@@ -10,11 +10,12 @@ most probable.
 from __future__ import annotations
 
 import base64
+import math
 import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slabline.llm.storage import stored
@@ -181,14 +182,18 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     """Learn from labelled documents: per language the ``texts_per_language``
     texts whose ids have the least hashes. Rows without a label or text are
     left out; without any labelled row the model knows no language."""
-    from pyspark.sql import Window
-
     labelled = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    known = labelled.where("lang is not null and text is not null").select("id", "lang")
+    # first drop the ids whose hashes are too great to be chosen: ten standard
+    # deviations above the share wanted leave enough, and few more than that
+    room = texts_per_language + 10 * math.sqrt(texts_per_language) + 100
+    sizes = known.groupBy("lang").count()
+    place = F.xxhash64("id") / 2.0**64 + 0.5
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = (
-        labelled.where("lang is not null and text is not null")
-        .select("id", "lang")
-        .withColumn("rank", F.row_number().over(order))
+        known.join(F.broadcast(sizes), "lang")  # a row for each language
+        .where(place <= room / F.col("count"))
+        .select("id", "lang", F.row_number().over(order).alias("rank"))
         .where(F.col("rank") <= texts_per_language)
         .select("id", "lang")
         .distinct()
