@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from slabline.jobs.common import holidays, order_events, write_parquet
-from slabline.plans import customers, orders, planning, quality, repair, trends, waiting
+from slabline.plans import builder_names, customers, order_sizes, orders, planning, quality, repair, trends, waiting
 from slabline.sources.folders import output_dir
 
 
@@ -198,3 +198,17 @@ def clean_event_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The typed and tidied event log, written to a table of its own."""
     out = output_dir(spark, out_dir, "clean_event_table")
     return write_parquet(repair.clean_event_table(order_events(spark, data_dir)), f"{out}/events")
+
+
+def builder_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return builder_names.builder_name_matches(order_events(spark, data_dir))
+
+
+def stored_order_size_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                year: int = 2017) -> DataFrame:
+    """Write a summary of order sizes per region and day (``daily_sizes/``)
+    and answer the year's months, quarters and the whole year from it.
+    ``order_sizes.size_quantiles`` answers any other range."""
+    out = output_dir(spark, out_dir, "stored_order_size_quantiles")
+    summaries = write_parquet(order_sizes.daily_size_summaries(order_events(spark, data_dir)), f"{out}/daily_sizes")
+    return order_sizes.size_quantiles(summaries, order_sizes.months_quarters_and_year(year))
