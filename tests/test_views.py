@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slabline.config import DEFAULT
+from slabline.operators.series import exponential_smoothing
 from slabline.plans import customers, orders, trends
 from slabline.plans.combined import combined_aggregate, quarantine_from_aggregate, report_view, reports_from_aggregate
 from slabline.plans.reports import daily_by_lead_time, daily_by_material, daily_by_region, daily_by_type
@@ -76,6 +77,16 @@ def _region_lines(rows):
         yield r, q
 
 
+def test_long_series_are_smoothed(spark):
+    days = spark.range(3000).select("id", (F.col("id") * 37 % 101).alias("y"))
+    got = days.select("id", exponential_smoothing(F.col("y"), 0.3, "id").alias("s")).orderBy("id").collect()
+    s = 0.0
+    for r in got:
+        y = r["id"] * 37 % 101
+        s = 0.3 * y + 0.7 * s
+        assert abs(r["s"] - s) < 1e-9
+
+
 def test_smoothed_matches_recursion(events, pyrows):
     out = {(r["eventDay"], r["region"]): r["smoothed"] for r in trends.smoothed_daily_sqft(events).collect()}
     days = [DEFAULT.calendar_start]
