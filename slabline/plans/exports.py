@@ -10,8 +10,11 @@ from pyspark.sql import types as T
 from slabline.functions.dates import parse_iso_day
 from slabline.functions.text import event_day
 from slabline.schema import EVENT_COLUMNS, EVENT_FIELDS
+from slabline.sources.tables import open_partitions
 
 UNKNOWN_MONTH = "__unknown__"
+#: Months that a task writes side by side.
+OPEN_MONTHS = 24
 
 
 def event_month() -> F.Column:
@@ -27,17 +30,12 @@ def with_event_month(events: DataFrame) -> DataFrame:
 def export_by_month(events: DataFrame, path: str) -> None:
     """Overwrite ``path`` with the events partitioned by event month.
 
-    No shuffle: each task writes the months its input split holds, sorted
-    so it keeps one file open at a time. The events arrive mostly in time
-    order, so a split holds few months.
+    No shuffle and no sort: each task writes the months its input split
+    holds side by side. The events arrive mostly in time order, so a split
+    holds few months.
     """
-    (
-        with_event_month(events)
-        .sortWithinPartitions("event_month")
-        .write.mode("overwrite")
-        .partitionBy("event_month")
-        .parquet(path)
-    )
+    with open_partitions(events.sparkSession, OPEN_MONTHS):
+        with_event_month(events).write.mode("overwrite").partitionBy("event_month").parquet(path)
 
 
 EXPORT_SCHEMA = T.StructType(
