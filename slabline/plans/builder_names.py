@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slabline.sources.tables import written_once
+
 #: Least similarity of two spellings of one name, in fifths.
 FIFTHS = 4
 
@@ -50,9 +52,15 @@ def _similar_texts(texts: DataFrame) -> DataFrame:
 def builder_name_matches(events: DataFrame) -> DataFrame:
     """Pairs of different customer names with a similarity of 0.8 or more:
     the share of three-character runs, out of those in either name, that both
-    have. ``customers`` counts the customer codes used with either name."""
-    rows = events.where(F.col("customerName").isNotNull()).select(F.col("customerName").alias("name"), "customerCode").distinct()
-    names = rows.select("name").distinct().withColumn("text", name_text(F.col("name"))).where(F.trim("text") != "")
+    have. ``customers`` counts the customer codes used with either name.
+
+    The events are read once, for the names and codes in use; each name's
+    text is made once."""
+    rows = written_once(
+        events.where(F.col("customerName").isNotNull()).select(F.col("customerName").alias("name"), "customerCode").distinct(),
+        "customer-names")
+    names = written_once(rows.select("name").distinct().withColumn("text", name_text(F.col("name"))), "name-texts")
+    names = names.where(F.trim("text") != "")
     similar = _similar_texts(names.select("text").distinct().select("text", _pieces(F.col("text")).alias("pieces")))
     one, two = names.toDF("one", "text_a"), names.toDF("two", "text_b")
     different = (F.col("text_a") != F.col("text_b")) | (F.col("one") < F.col("two"))
