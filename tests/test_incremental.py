@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from slabline.plans.reports import daily_by_type
 from slabline.plans.staging import parsed_event_lines
 from slabline.schema import EVENT_COLUMNS, STAGED_LINE_SCHEMA
-from slabline.streaming import jobs
+from slabline.streaming import jobs, stalls
 from slabline.streaming.stalls import start_stalled_order_alerts
 from slabline.streaming.store import TypeReportStore
 from slabline.streaming.upsert import upsert_daily_type_totals
@@ -137,3 +137,27 @@ def test_every_stall_is_alerted_once(spark, scratch):
         (4, day(2017, 3, 20), "on hold", day(2017, 4, 10)),
         (5, day(2017, 3, 23), "accepted", day(2017, 4, 13)),
     ]
+
+
+def test_stalls_are_found_in_any_file_and_from_a_log_written_whole(spark, scratch, monkeypatch):
+    """Made-up arrivals. Time passes with every file, even one that has only
+    samples."""
+    monkeypatch.setattr(stalls, "_WHOLE_EVERY", 2)
+    staging, out = f"{scratch}/staging", f"{scratch}/out"
+    line = "2017-03-01 08:00:00|a|C1|{}|10|m|c|d|t|{}|{}|2017-03-06|2017-03-01|\\N|Austin".format
+    waves = [
+        (dt.datetime(2017, 3, 1), [line(1, "Accepted", "Production"), line(2, "Accepted", "Production")]),
+        (dt.datetime(2017, 3, 2), [line(2, "Shipped", "Production")]),
+        (dt.datetime(2017, 3, 3), [line(3, "Accepted", "Production")]),
+        (dt.datetime(2017, 3, 4), [line(1, "Accepted", "Production"), line(2, "On Hold", "Production")]),
+        (dt.datetime(2017, 3, 23), [line(7, "Accepted", "Sample")]),  # order 1 has stalled
+        (dt.datetime(2017, 4, 30), [line(7, "Accepted", "Sample")]),  # order 3 has stalled
+    ]
+    for i, (arrived, lines) in enumerate(waves):
+        staged(spark, {f"{i}.txt": (arrived, lines)}).write.mode("append").parquet(staging)
+        start_stalled_order_alerts(spark, staging, out, available_now=True).awaitTermination()
+    day = dt.date
+    assert report_rows(spark.read.parquet(f"{out}/alerts").drop("batch")) == [
+        (1, day(2017, 3, 1), "accepted", day(2017, 3, 22)),
+        (3, day(2017, 3, 3), "accepted", day(2017, 3, 24)),
+    ]
