@@ -124,8 +124,10 @@ class TypeReportStore:
             )
             kept.unionByName(partial).write.mode("overwrite").parquet(staging)
             new_rows = self.spark.read.schema(TOTALS_SCHEMA).parquet(staging)
-            self._replace_days(new_rows, self.totals_path)
-            self._replace_days(self._cells_of(new_rows), self.cells_path)
+            self._replace_days(new_rows.hint("rebalance", "eventDay"), self.totals_path)
+            # A day has few cells, but its folder takes time: all tasks share the days.
+            tasks = self.spark.sparkContext.defaultParallelism
+            self._replace_days(self._cells_of(new_rows).repartition(tasks, "eventDay"), self.cells_path)
         finally:
             partial.unpersist()
             files.delete(self.spark, staging)
@@ -135,11 +137,10 @@ class TypeReportStore:
     def _replace_days(df: DataFrame, path: str) -> None:
         """Overwrite the day partitions present in ``df``, keep the rest.
 
-        The rebalance hint gathers each day's rows into few files; with
-        adaptive execution a day too large for one task is still split."""
+        The rows come gathered by day, so that a day has few files. For the
+        totals a rebalance does this: a day too large for one task is split."""
         (
-            df.hint("rebalance", "eventDay")
-            .write.mode("overwrite")
+            df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("eventDay")
             .parquet(path)
