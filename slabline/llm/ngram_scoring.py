@@ -40,6 +40,10 @@ SEGMENT_TOKENS = 1 << 16
 #: Most bytes of the filter sent to the workers in one pass.
 PASS_BYTES = 96 << 20
 
+#: Bytes of text that a worker cuts into words at a time. It needs about 60
+#: times as much memory for this.
+TEXT_BYTES = 1 << 20
+
 #: Weight of the word frequencies against the bigram counts.
 PRIOR = 200.0
 
@@ -94,7 +98,9 @@ def word_counts(texts: DataFrame) -> DataFrame:
             data, starts = text_buffer(b.column(0))
             words, counts = [], []
             for i, j in blocks(starts, 1 << 22):
-                word, n = np.unique(hashed_words(data, starts[i : j + 1], lower=True)[0], return_counts=True)
+                found = [np.unique(hashed_words(data, starts[i + a : i + b + 1], lower=True)[0], return_counts=True)
+                         for a, b in blocks(starts[i : j + 1], TEXT_BYTES)]
+                word, n = _sum_by_key(*map(list, zip(*found)))
                 words.append(word.view(np.int64))
                 counts.append(n)
             if words:
@@ -234,7 +240,7 @@ def _filed(texts: DataFrame, frequent: pa.Table, ends: int, mass: float, segment
         for b in batches:
             data, starts = text_buffer(b.column(1))
             ids, learned = b.column(0), b.column(2).to_numpy(zero_copy_only=False).astype(bool)
-            for i, j in blocks(starts, 1 << 22):
+            for i, j in blocks(starts, TEXT_BYTES):
                 token, owner, pair = _tokens(data, starts[i : j + 1])
                 word, where = np.unique(token.view(np.int64), return_inverse=True)
                 at = np.minimum(np.searchsorted(head, word), max(len(head) - 1, 0))
