all_report_feeds: bring an order's lines together before summing them

Symptom: the combined run spilled to disk. Each task that read events split every row into up to four report lines and summed them per order in memory, along with the whole text of rejected rows, although an order has few lines a day.
Evidence: on 30 million events (local[6], 5.4 GB heap) the reading stage of combined_daily_reports, which shares this code, spilled 10,087 MB from memory, 1,353 MB on disk. On 3 million events all_report_feeds shuffled 231 MB and used 738 CPU seconds a GB, and a task held up to 185 MB.
Fix: keep one line per event row, shuffle it by day, status and order, and only then split it into the reports and sum. One join serves dense and sparse reports, so lines are summed once. Rejected rows no longer pass the aggregation.
Effect: at 1 GB of input CPU 1427 -> 838 s, shuffle 2.05 -> 1.48 GB, spill 1.29 -> 0.00 GB, read 3.46 -> 1.49 GB, longest task 75 -> 41 s, peak JVM execution memory of a task 772 -> 118 MB; at 6 GB of input CPU 6446 -> 3335 s, shuffle 10.66 -> 7.31 GB, spill 8.05 -> 0.00 GB, read 20.45 -> 8.73 GB, longest task 94 -> 50 s, peak JVM execution memory of a task 1040 -> 571 MB; with hot keys, at 1 GB of input CPU 1497 -> 905 s, shuffle 2.04 -> 1.48 GB, spill 1.29 -> 0.00 GB, read 3.45 -> 1.48 GB, longest task 84 -> 50 s, peak JVM execution memory of a task 772 -> 118 MB.

@@ -51,10 +51,17 @@ def densify(
     totals: DataFrame,
     keys: Sequence[str],
     measures: Sequence[str],
+    keep: Column | None = None,
 ) -> DataFrame:
     """Left join from the grid: totals outside the grid vanish, empty cells
-    get 0 for every measure. A cell can match more than one total row."""
-    joined = grid.join(totals, list(keys), "left")
+    get 0 for every measure. A cell can match more than one total row.
+
+    Totals whose keys meet the condition ``keep`` stay outside the grid too."""
+    if keep is None:
+        joined = grid.join(totals, list(keys), "left")
+    else:
+        marked = grid.withColumn("_on_grid", F.lit(True))
+        joined = marked.join(totals, list(keys), "full").where(F.col("_on_grid").isNotNull() | keep).drop("_on_grid")
     return joined.withColumns(
         {m: F.coalesce(F.col(m), F.lit(0)).cast("long") for m in measures}
     )
