upsert_daily_type_totals: find the sources of a merge once

Symptom: a merge parsed its lines once for the totals and twice more just to list the files they came from: to drop those files' old rows, and to note them as merged.
Evidence: on 3 million events and 0.7 million staged lines (local[6]) the query read 31.7 million rows, shuffled 269 MB and used 203 CPU seconds.
Fix: the list of sources is kept while the merge runs. The upsert takes it from the unparsed lines, and for the event table from a single row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1260 -> 1287 s, shuffle 2.66 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 2.58 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 839 -> 805 MB; at 6 GB of input CPU 4348 -> 3687 s, shuffle 15.44 -> 11.42 GB, spill 0.85 -> 0.85 GB, read 30.21 -> 15.33 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 3053 -> 1879 MB; with hot keys, at 1 GB of input CPU 1333 -> 1312 s, shuffle 2.66 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 2.58 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -95,9 +95,12 @@ class TypeReportStore:
     def merged_sources(self) -> DataFrame:
         return self._read(self.merged_path, MERGED_SCHEMA).select("source").distinct()
 
-    def merge(self, rows: DataFrame, source: str = "file_name") -> None:
+    def merge(self, rows: DataFrame, source: str = "file_name", sources: DataFrame | None = None) -> None:
         """Merge event rows (the 15 event columns plus a ``source`` column
-        naming where each row came from) into the store."""
+        naming where each row came from) into the store.
+
+        ``sources`` lists the rows' sources once each, in a column ``source``,
+        if the caller can find them without parsing the rows again."""
         cfg = self.cfg
         lines = report_lines(rows, TYPE_LINES, cfg, {"source": F.col(source)}).where(
             in_calendar_text(F.col("eventDay"), cfg.calendar_start, cfg.calendar_end)
@@ -111,7 +114,9 @@ class TypeReportStore:
             .select(*[f.name for f in TOTALS_SCHEMA.fields])
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        incoming = rows.select(F.col(source).alias("source")).distinct()
+        if sources is None:
+            sources = rows.select(F.col(source).alias("source")).distinct()
+        incoming = sources.persist(StorageLevel.MEMORY_AND_DISK)
         staging = f"{self.root}/_merging/{uuid.uuid4().hex}"
         try:
             # Touched days: real days of the calendar, so few enough to broadcast.
@@ -128,10 +133,11 @@ class TypeReportStore:
             # A day has few cells, but its folder takes time: all tasks share the days.
             tasks = self.spark.sparkContext.defaultParallelism
             self._replace_days(self._cells_of(new_rows).repartition(tasks, "eventDay"), self.cells_path)
+            incoming.withColumn("merged_at", F.current_timestamp()).write.mode("append").parquet(self.merged_path)
         finally:
             partial.unpersist()
+            incoming.unpersist()
             files.delete(self.spark, staging)
-        incoming.withColumn("merged_at", F.current_timestamp()).write.mode("append").parquet(self.merged_path)
 
     @staticmethod
     def _replace_days(df: DataFrame, path: str) -> None:

@@ -28,10 +28,14 @@ def upsert_daily_type_totals(
     store = TypeReportStore(spark, store_dir, cfg)
     merged = store.merged_sources()
     if merged.where(F.col("source") == BASE_SOURCE).isEmpty():
-        store.merge(events.select(*EVENT_COLUMNS, F.lit(BASE_SOURCE).alias("file_name")))
+        store.merge(
+            events.select(*EVENT_COLUMNS, F.lit(BASE_SOURCE).alias("file_name")),
+            sources=events.limit(1).select(F.lit(BASE_SOURCE).alias("source")),
+        )
     new_lines = staged_lines.join(
         merged.withColumnRenamed("source", "file_name"), "file_name", "left_anti"
     )
     if not new_lines.isEmpty():
-        store.merge(parsed_event_lines(new_lines))
+        new_files = new_lines.select(F.col("file_name").alias("source")).distinct()
+        store.merge(parsed_event_lines(new_lines), sources=new_files)
     return store.report()

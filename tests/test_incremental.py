@@ -62,6 +62,25 @@ def test_merge_leaves_other_days_untouched(spark, scratch):
     assert days == {"eventDay=2018-01-20"} and len({p.parent.name for p in before}) > 1
 
 
+def test_merge_reads_its_rows_once_for_totals_and_once_for_sources(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = staged(spark, FILES)
+    TypeReportStore(spark, f"{scratch}/store").merge(parsed_event_lines(lines.mapInArrow(noted, lines.schema)))
+    assert read.value == 2 * lines.count()
+
+
+def test_upsert_notes_files_without_a_usable_line_but_no_empty_base(spark, scratch):
+    lines = staged(spark, {"d1.txt": FILES["d1.txt"], "bad.txt": (FILES["d1.txt"][0], ["", "a|b|c"])})
+    upsert_daily_type_totals(spark, events_from_text(spark, GOLDEN_LINES[0]).where("false"), lines, f"{scratch}/upsert")
+    assert report_rows(TypeReportStore(spark, f"{scratch}/upsert").merged_sources()) == [("bad.txt",), ("d1.txt",)]
+
+
 def test_upsert_in_steps_equals_batch(spark, scratch):
     base = events_from_text(spark, GOLDEN_LINES[0])
     all_lines = staged(spark, FILES)
